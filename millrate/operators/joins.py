@@ -62,12 +62,20 @@ def join_keep_keys(address: DataFrame, tax: DataFrame) -> DataFrame:
 
 
 def high_tax_with_address(
-    tax: DataFrame, address: DataFrame, year: int = DEFAULT_YEAR, threshold: float = HIGH_TAX_THRESHOLD
+    tax: DataFrame,
+    address: DataFrame,
+    year: int = DEFAULT_YEAR,
+    threshold: float = HIGH_TAX_THRESHOLD,
+    hot_share: float = 0.01,
 ) -> DataFrame:
-    """Large payments of a year, each paired with every address row of its folio."""
-    payments = filter_high_tax(tax, year, threshold).select("folio", "tax_paid")
-    a = address.select("folio", "street_name", "postal_code")
-    return a.join(payments, "folio").select("folio", "street_name", "postal_code", "tax_paid")
+    """Large payments of a year, each paired with every address row of its folio.
+
+    A folio making a large share of the large payments is salted, as in
+    :func:`join_inner`.
+    """
+    payments = filter_high_tax(tax, year, threshold).select("folio", "tax_paid").where(F.col("folio").isNotNull())
+    a = address.select("folio", "street_name", "postal_code").where(F.col("folio").isNotNull())
+    return salted_join(payments, a, "folio", share=hot_share).select("folio", "street_name", "postal_code", "tax_paid")
 
 
 def unmatched_folios(tax: DataFrame, address: DataFrame) -> DataFrame:

@@ -9,12 +9,11 @@ from millrate.functions.parsing import (
     decimal_sql,
     field_sql,
     fields_sql,
-    is_decimal_sql,
     lenient_text_sql,
-    strict_fields_sql,
     strip_cr_sql,
     warehouse_text_sql,
 )
+from millrate.sources.dialects import strict_ok_sql
 
 _TWELVE_DIGITS = r"\A[0-9]{12}\z"
 
@@ -54,23 +53,22 @@ def dialect_readings(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "by
     needed to line them up.
     """
     staged = lines.select(*keep, F.expr(strip_cr_sql("line")).alias("_line")).where(F.col("_line") != "")
-    split = staged.select(
-        *keep,
-        F.expr(fields_sql("_line")).alias("_f"),
-        F.expr(strict_fields_sql("_line")).alias("_s"),
-    )
-    ok = (F.size("_s") >= 10) & F.expr(is_decimal_sql(field_sql("_s", 9)))
+    split = staged.select(*keep, F.expr(fields_sql("_line")).alias("_f"))
+    ok = F.expr(strict_ok_sql("_f"))
+    folio = F.expr(field_sql("_f", 2))
     amount = F.expr(decimal_sql(field_sql("_f", 9)))
-    return split.select(
-        *keep,
+    reading = F.struct(
         ok.alias("strict_ok"),
-        F.when(ok, F.expr(field_sql("_s", 2))).alias("strict_folio"),
-        F.when(ok, F.expr(decimal_sql(field_sql("_s", 9)))).alias("strict_tax_paid"),
+        F.when(ok, folio).alias("strict_folio"),
+        F.when(ok, amount).alias("strict_tax_paid"),
         F.expr(lenient_text_sql(field_sql("_f", 2))).alias("lenient_folio"),
         amount.alias("lenient_tax_paid"),
         F.expr(warehouse_text_sql(field_sql("_f", 2))).alias("warehouse_folio"),
         amount.alias("warehouse_tax_paid"),
     )
+    # Generating the readings (one row per line) keeps a later filter on
+    # them above this step, so each line is split and parsed once.
+    return split.select(*keep, F.inline(F.array(reading)))
 
 
 def dialect_differences(lines: DataFrame) -> DataFrame:

@@ -37,9 +37,10 @@ def delivered_rows(lines: DataFrame) -> DataFrame:
 def reload_years(delivery_lines: DataFrame, path: str) -> None:
     """Replace the partitions of the delivered files' years with the delivered rows."""
     rows = _with_year(delivered_rows(delivery_lines))
+    # No shuffle by year: one year's delivery may be a large share of the
+    # data, so each task writes its own rows into the partitions they hit.
     (
-        rows.repartition(PARTITION)
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(PARTITION)
         .parquet(path)

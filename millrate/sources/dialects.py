@@ -119,18 +119,28 @@ def _where_label(keep: Sequence[str]) -> Column:
     return F.concat_ws(":", *parts) if parts else F.lit("line")
 
 
+def strict_ok_sql(arr: str) -> str:
+    """True when the strict reading accepts a line split (keeping empty fields) into ``arr``.
+
+    Dropping trailing empty fields leaves at least ten exactly when the
+    tenth field is present and not empty, so the strict test needs no
+    second split: ten or more fields and a decimal tenth field.
+    """
+    return f"(size({arr}) >= 10 AND {is_decimal_sql(field_sql(arr, 9))})"
+
+
 def payments_strict(lines: DataFrame, keep: Sequence[str] = (), fail: bool = True) -> DataFrame:
     """Folio (third field, verbatim) and amount (tenth field) of each tax line.
 
-    Trailing empty fields are dropped first.  A line is bad when fewer than
-    ten fields remain or the tenth is not a decimal or scientific number;
-    blank and header lines are bad.  With ``fail`` a bad line fails the whole
+    A line is bad when fewer than ten fields remain after dropping trailing
+    empty fields, or the tenth is not a decimal or scientific number; blank
+    and header lines are bad.  With ``fail`` a bad line fails the whole
     read; otherwise the result carries ``strict_ok`` and NULL values for bad
     lines.
     """
     staged = _staged(lines, keep)
-    split = staged.select(*keep, "_line", F.expr(strict_fields_sql("_line")).alias("_f"))
-    ok = (F.size("_f") >= 10) & F.expr(is_decimal_sql(field_sql("_f", 9)))
+    split = staged.select(*keep, "_line", F.expr(fields_sql("_line")).alias("_f"))
+    ok = F.expr(strict_ok_sql("_f"))
     folio = F.expr(field_sql("_f", 2))
     value = F.expr(decimal_sql(field_sql("_f", 9)))
     if fail:
@@ -196,11 +206,13 @@ def tax_line_status(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Never fails.  The ``ok`` lines are exactly the lines the strict reading
     accepts; the typed columns follow the lenient reading.
     """
-    staged = _staged(lines, [*keep, "line"] if "line" not in keep else keep)
     carry = [*keep, "line"] if "line" not in keep else list(keep)
+    staged = _staged(lines, carry)
     split = staged.select(*carry, "_line", F.expr(fields_sql("_line")).alias("_f"))
-    return split.select(
-        *carry,
+    reading = F.struct(
         F.expr(tax_line_status_sql("_line", "_f")).alias("status"),
         *_cols(tax_select_sql(LENIENT, "_f")),
     )
+    # Generating the reading keeps filters on ``status`` above this step,
+    # so each line is split and parsed once however the result is filtered.
+    return split.select(*carry, F.inline(F.array(reading)))
