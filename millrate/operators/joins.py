@@ -79,12 +79,16 @@ def high_tax_with_address(
 
 
 def unmatched_folios(tax: DataFrame, address: DataFrame) -> DataFrame:
-    """Distinct paying folios with no address (``no_address``) and addressed folios with no tax row (``no_tax``)."""
-    paying = tax.select("folio").where(F.col("folio").isNotNull()).distinct()
-    addressed = address.select("folio").where(F.col("folio").isNotNull()).distinct()
-    no_address = paying.join(addressed, "folio", "left_anti").select("folio", F.lit("no_address").alias("side"))
-    no_tax = addressed.join(paying, "folio", "left_anti").select("folio", F.lit("no_tax").alias("side"))
-    return no_address.unionByName(no_tax)
+    """Distinct paying folios with no address (``no_address``) and addressed folios with no tax row (``no_tax``).
+
+    Each side is reduced to its distinct folios (partial aggregation first)
+    and the two sets meet in one full outer join on folio.
+    """
+    paying = tax.select("folio").where(F.col("folio").isNotNull()).distinct().withColumn("_paid", F.lit(True))
+    addressed = address.select("folio").where(F.col("folio").isNotNull()).distinct().withColumn("_addr", F.lit(True))
+    both = paying.join(addressed, "folio", "full_outer")
+    side = F.when(F.col("_addr").isNull(), F.lit("no_address")).when(F.col("_paid").isNull(), F.lit("no_tax"))
+    return both.select("folio", side.alias("side")).where(F.col("side").isNotNull())
 
 
 def folios_with_many_addresses(address: DataFrame) -> DataFrame:

@@ -42,6 +42,11 @@ def heavy_keys(df: DataFrame, key: str, share: float) -> DataFrame:
     ).where(F.col("approx_rows") >= F.lit(0.75 * share) * F.col("n"))
 
 
+def hot_key_values(df: DataFrame, key: str, share: float) -> list:
+    """The hot keys of ``df`` as a Python list: at most ``ceil(2 / share)`` values."""
+    return [r[key] for r in heavy_keys(df, key, share).select(key).collect()]
+
+
 def salted_join(
     big: DataFrame,
     small: DataFrame,
@@ -51,23 +56,22 @@ def salted_join(
 ) -> DataFrame:
     """Inner equi-join on ``key`` that spreads hot keys of ``big`` over ``buckets`` tasks.
 
-    Rows of ``big`` with a hot key get a salt from a hash of the row (stable
-    under task retries); rows of ``small`` with a hot key are repeated once
-    per salt.  Other keys keep salt 0 and join as usual.  NULL keys never
-    match.  The result has the columns of ``small`` then those of ``big``
-    (the key once).
+    The hot keys (a short list, see :func:`hot_key_values`) are found
+    first.  Rows of ``big`` with a hot key get a salt from a hash of the
+    row, stable under task retries; rows of ``small`` with a hot key are
+    repeated once per salt.  Other keys keep salt 0 and join as usual.  With
+    no hot key the join is a plain equi-join.  NULL keys never match.  The
+    result has the key, then the columns of ``small``, then those of
+    ``big``.
     """
-    hot = F.broadcast(heavy_keys(big, key, share).select(key, F.lit(True).alias("_hot")))
     big_cols = [c for c in big.columns if c != key]
     small_cols = [c for c in small.columns if c != key]
-    b = big.join(hot, key, "left").select(
-        key,
-        *big_cols,
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(*big.columns), F.lit(buckets))).otherwise(F.lit(0)).cast("int").alias("_salt"),
-    )
-    s = small.join(hot, key, "left").select(
-        key,
-        *small_cols,
-        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))).alias("_salt"),
-    )
+    hot = hot_key_values(big, key, share)
+    if not hot:
+        return small.join(big, key).select(key, *small_cols, *big_cols)
+    is_hot = F.col(key).isin(hot)
+    salt = F.when(is_hot, F.pmod(F.xxhash64(*big.columns), F.lit(buckets))).otherwise(F.lit(0)).cast("int")
+    b = big.select(key, *big_cols, salt.alias("_salt"))
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
+    s = small.select(key, *small_cols, F.explode(copies).alias("_salt"))
     return s.join(b, [key, "_salt"]).select(key, *small_cols, *big_cols)
