@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.errors import PySparkException
 
-from millrate.plans import text_jobs
+from millrate.plans import statement_job, text_jobs, totals_job
 from millrate.sinks import text
 from tests.conftest import write_text
 
@@ -136,6 +136,10 @@ def test_replace_mode_leaves_only_new_output(spark, scratch):
     assert [tuple(r) for r in back.collect()] == [("2", 7.0)]
 
 
-def test_command_line_checks_argument_count(capsys):
-    assert text_jobs.main(["totals", "only-one"]) == 2
+def test_command_lines_check_arguments_before_running(capsys):
+    assert totals_job.main(["only-one"]) == 2
+    assert totals_job.main(["a", "b", "c"]) == 2
+    assert statement_job.main(["a", "b", "c"]) == 2
     assert "usage" in capsys.readouterr().err
+    with pytest.raises(ValueError):
+        statement_job.main(["a", "b", "c", "left"])
