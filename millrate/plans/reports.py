@@ -324,3 +324,33 @@ def tax_quantiles_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dominant_folios(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_top_folios(_tax(spark, tables_dir))
+
+
+def payment_chunks_by_folio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return aggregates.group_by_folio_chunks(_tax(spark, tables_dir))
+
+
+YEARLY_CHANGE_BY_FOLIO_SQL = """
+WITH y AS (SELECT folio, tax_assessment_year, sum(tax_paid) AS total_tax_paid FROM tax_roll
+           WHERE folio IS NOT NULL AND tax_assessment_year IS NOT NULL GROUP BY ALL)
+SELECT folio, tax_assessment_year, total_tax_paid,
+       lag(tax_assessment_year) OVER w AS previous_year,
+       lag(total_tax_paid) OVER w AS previous_total,
+       total_tax_paid - lag(total_tax_paid) OVER w AS change
+FROM y WINDOW w AS (PARTITION BY folio ORDER BY tax_assessment_year)
+"""
+
+
+def yearly_change_by_folio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return aggregates.yearly_change_by_folio(_tax(spark, tables_dir))
+
+
+TAX_BY_ZONE_AND_YEAR_SQL = """
+SELECT zone_category, tax_assessment_year, count(*) AS payment_rows, sum(tax_paid) AS total_tax_paid,
+       count(DISTINCT folio) AS folios
+FROM tax_roll GROUP BY zone_category, tax_assessment_year
+"""
+
+
+def tax_by_zone_and_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return aggregates.tax_by_zone_and_year(_tax(spark, tables_dir))

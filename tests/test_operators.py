@@ -187,3 +187,15 @@ def test_totals_add_up_and_join_size_is_sum_of_products(spark, rows):
     m = {"1": 2, "2": 1, "": 1}
     expected = sum(m.get(f, 0) for f, _ in rows if f is not None)
     assert joins.join_inner(addr, tax).count() == expected
+
+
+def test_chunked_lists_rebuild_the_full_lists(spark):
+    rows = [("a", "hot", 2000 + i % 7, float(i % 13)) for i in range(500)] + [("a", "x", None, 1.0), ("a", None, 2015, None)]
+    tax = roll(spark, rows)
+    chunks = aggregates.group_by_folio_chunks(tax, chunk_size=40).collect()
+    assert max(r.n_payments for r in chunks) <= 40
+    rebuilt = {}
+    for r in sorted(chunks, key=lambda r: (str(r.folio), r.chunk)):
+        rebuilt.setdefault(r.folio, []).extend(tuple(p) for p in r.payments)
+    full = {r.folio: [tuple(p) for p in r.payments] for r in aggregates.group_by_folio(tax).collect()}
+    assert rebuilt == full
