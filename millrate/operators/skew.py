@@ -42,9 +42,16 @@ def heavy_keys(df: DataFrame, key: str, share: float) -> DataFrame:
     ).where(F.col("approx_rows") >= F.lit(0.75 * share) * F.col("n"))
 
 
-def hot_key_values(df: DataFrame, key: str, share: float) -> list:
-    """The hot keys of ``df`` as a Python list: at most ``ceil(2 / share)`` values."""
-    return [r[key] for r in heavy_keys(df, key, share).select(key).collect()]
+def hot_key_buckets(df: DataFrame, key: str, share: float, rows_per_task: int) -> dict:
+    """Hot keys of ``df`` with the number of tasks each should be spread over.
+
+    At most ``ceil(2 / share)`` keys come back (the sketch's bound), each
+    with ``ceil(estimated rows / rows_per_task)`` buckets, so the split grows
+    with the data and a key never gives one task much more than
+    ``rows_per_task`` rows.
+    """
+    rows = heavy_keys(df, key, share).select(key, "approx_rows").collect()
+    return {r[key]: max(1, int(math.ceil(r["approx_rows"] / rows_per_task))) for r in rows}
 
 
 def salted_join(
@@ -52,26 +59,27 @@ def salted_join(
     small: DataFrame,
     key: str,
     share: float = 0.01,
-    buckets: int = 64,
+    rows_per_task: int = 2_000_000,
 ) -> DataFrame:
-    """Inner equi-join on ``key`` that spreads hot keys of ``big`` over ``buckets`` tasks.
+    """Inner equi-join on ``key`` that spreads hot keys of ``big`` over several tasks.
 
-    The hot keys (a short list, see :func:`hot_key_values`) are found
-    first.  Rows of ``big`` with a hot key get a salt from a hash of the
-    row, stable under task retries; rows of ``small`` with a hot key are
-    repeated once per salt.  Other keys keep salt 0 and join as usual.  With
-    no hot key the join is a plain equi-join.  NULL keys never match.  The
-    result has the key, then the columns of ``small``, then those of
-    ``big``.
+    The hot keys and their bucket counts (a short list, see
+    :func:`hot_key_buckets`) are found first.  Rows of ``big`` with a hot
+    key get a salt in ``[0, buckets)`` from a hash of the row, stable under
+    task retries; rows of ``small`` with a hot key are repeated once per
+    salt.  Other keys keep salt 0 and join as usual; with no key needing
+    more than one bucket the join is a plain equi-join.  NULL keys never
+    match.  The result has the key, then the columns of ``small``, then
+    those of ``big``.
     """
     big_cols = [c for c in big.columns if c != key]
     small_cols = [c for c in small.columns if c != key]
-    hot = hot_key_values(big, key, share)
-    if not hot:
+    buckets = {k: n for k, n in hot_key_buckets(big, key, share, rows_per_task).items() if n > 1}
+    if not buckets:
         return small.join(big, key).select(key, *small_cols, *big_cols)
-    is_hot = F.col(key).isin(hot)
-    salt = F.when(is_hot, F.pmod(F.xxhash64(*big.columns), F.lit(buckets))).otherwise(F.lit(0)).cast("int")
+    pairs = [x for k, n in buckets.items() for x in (F.lit(k), F.lit(n))]
+    count = F.coalesce(F.element_at(F.create_map(*pairs), F.col(key)), F.lit(1))
+    salt = F.pmod(F.xxhash64(*big.columns), count.cast("long")).cast("int")
     b = big.select(key, *big_cols, salt.alias("_salt"))
-    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    s = small.select(key, *small_cols, F.explode(copies).alias("_salt"))
+    s = small.select(key, *small_cols, F.explode(F.sequence(F.lit(0), count - 1)).alias("_salt"))
     return s.join(b, [key, "_salt"]).select(key, *small_cols, *big_cols)

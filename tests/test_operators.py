@@ -10,7 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from millrate.operators import aggregates, joins, ordering, quality, relational, sketches
-from millrate.operators.skew import heavy_keys, salted_join
+from millrate.operators.skew import heavy_keys, hot_key_buckets, salted_join
+from tests.conftest import plan_text
 from millrate.schemas import ROLL_COLUMNS
 
 TAX_DDL = (
@@ -136,11 +137,14 @@ def test_salted_join_equals_plain_join(spark):
     big = spark.createDataFrame([("hot", float(i)) for i in range(300)] + [("k%d" % i, 1.0) for i in range(50)] + [(None, 1.0)],
                                 "folio string, tax_paid double")
     small = spark.createDataFrame([("hot", "H"), ("hot", "H2"), ("k1", "K"), ("zz", "Z"), (None, "N")], "folio string, street_name string")
-    got = sorted(tuple(r) for r in salted_join(big, small, "folio", share=0.05, buckets=8).collect())
-    want = sorted(tuple(r) for r in small.join(big, "folio").select("folio", "street_name", "tax_paid").collect())
+    got = sorted((tuple(r) for r in salted_join(big, small, "folio", share=0.05, rows_per_task=40).collect()), key=str)
+    want = sorted((tuple(r) for r in small.join(big, "folio").select("folio", "street_name", "tax_paid").collect()), key=str)
     assert got == want and len(got) == 601
     hot = heavy_keys(big, "folio", 0.05).collect()
     assert [r.folio for r in hot] == ["hot"]
+    assert hot_key_buckets(big, "folio", 0.05, 40) == {"hot": 8}
+    plan = plan_text(salted_join(big, small, "folio", share=0.05, rows_per_task=40))
+    assert "xxhash64" in plan and "_salt" in plan
 
 
 def test_sketch_bounds_against_exact_counts(spark):
