@@ -14,7 +14,9 @@ resumes where it left off.
   ``batch=<id>`` partition with overwrite, so a replayed batch replaces its
   own output; the current value of a key is its row in the latest batch.
   Partial aggregation runs before the state shuffle, so a hot folio is one
-  partial row per task.
+  partial row per task.  ``compact_*`` writes the current state as a
+  snapshot beside the change table; reads then cost that snapshot plus the
+  batches written since.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from millrate.functions.parsing import file_year
 from millrate.operators.relational import DEFAULT_YEAR, HIGH_TAX_THRESHOLD
 from millrate.schemas import LINE_SCHEMA, TAX_COLUMNS
-from millrate.session import path_exists
+from millrate.session import list_dirs, path_exists
 from millrate.sources import dialects
 
 BATCH = "batch"
@@ -108,11 +110,72 @@ def _start_changes(aggregated: DataFrame, target: str, checkpoint: str, availabl
     return _start(writer, checkpoint, available_now, interval)
 
 
-def latest(spark: SparkSession, target: str, key: list[str], values: list[str]) -> DataFrame:
-    """Current value per key: the key's row from the latest batch that changed it."""
+def snapshot_root(target: str) -> str:
+    """Folder beside a change table that holds its compacted snapshots."""
+    return f"{target.rstrip('/')}-snapshots"
+
+
+def _newest_snapshot(spark: SparkSession, target: str) -> int | None:
+    root = snapshot_root(target)
+    if not path_exists(spark, root):
+        return None
+    done = [int(n.split("=", 1)[1]) for n in list_dirs(spark, root) if n.startswith("upto=")]
+    done = [b for b in done if path_exists(spark, f"{root}/upto={b}/_SUCCESS")]
+    return max(done) if done else None
+
+
+def _changes(spark: SparkSession, target: str) -> DataFrame:
+    """Rows of the newest snapshot (as its batch) plus the batches written after it.
+
+    The ``batch`` partition filter prunes the older batch folders, so a read
+    costs one snapshot and the batches since.
+    """
     changes = spark.read.parquet(target)
+    upto = _newest_snapshot(spark, target)
+    if upto is None:
+        return changes
+    base = spark.read.parquet(f"{snapshot_root(target)}/upto={upto}").withColumn(BATCH, F.lit(upto))
+    return changes.where(F.col(BATCH) > upto).unionByName(base)
+
+
+def latest(spark: SparkSession, target: str, key: list[str], values: list[str]) -> DataFrame:
+    """Current value per key (NULL keys included): its row from the latest batch that changed it."""
     newest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")
-    return changes.groupBy(*key).agg(newest).select(*key, *[F.col(f"_v.{v}").alias(v) for v in values])
+    return _changes(spark, target).groupBy(*key).agg(newest).select(*key, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+
+def latest_rows(spark: SparkSession, target: str, key: str) -> DataFrame:
+    """All rows of each non-NULL key from the latest batch that wrote that key."""
+    changes = _changes(spark, target)
+    newest = changes.groupBy(key).agg(F.max(BATCH).alias(BATCH))
+    return changes.join(newest, [key, BATCH], "left_semi")
+
+
+def compact(spark: SparkSession, target: str, current: DataFrame) -> int:
+    """Write ``current`` (the state read through the change table) as a snapshot.
+
+    The snapshot is named for the newest batch it covers; later reads start
+    from it.  Batch folders are left in place, so retention stays the
+    owner's choice.  Returns the batch the snapshot covers.
+    """
+    upto = spark.read.parquet(target).agg(F.max(BATCH)).first()[0]
+    current.write.mode("overwrite").parquet(f"{snapshot_root(target)}/upto={upto}")
+    return int(upto)
+
+
+def compact_totals(spark: SparkSession, target: str) -> int:
+    """Snapshot the running totals per folio."""
+    return compact(spark, target, current_totals(spark, target))
+
+
+def compact_file_counts(spark: SparkSession, target: str) -> int:
+    """Snapshot the running counts per file."""
+    return compact(spark, target, current_file_counts(spark, target))
+
+
+def compact_statement(spark: SparkSession, target: str) -> int:
+    """Snapshot the running statement."""
+    return compact(spark, target, current_statement(spark, target))
 
 
 def start_total_by_folio(
@@ -186,11 +249,7 @@ def start_statement(
 
 def current_statement(spark: SparkSession, target: str) -> DataFrame:
     """Statement rows of each folio from the latest batch that changed its total."""
-    changes = spark.read.parquet(target)
-    newest = changes.groupBy("folio").agg(F.max(BATCH).alias(BATCH))
-    return changes.join(newest, ["folio", BATCH], "left_semi").select(
-        "folio", "street_name", "postal_code", "total_tax_paid"
-    )
+    return latest_rows(spark, target, "folio").select("folio", "street_name", "postal_code", "total_tax_paid")
 
 
 # Alerts and flags -----------------------------------------------------------

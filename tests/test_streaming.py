@@ -67,3 +67,20 @@ def test_alerts_and_late_flags_once(spark, scratch):
     _, target, _ = _run_twice(spark, f"{scratch}/l", lambda l, t, c: streams.start_late_rows(spark, l, t, c))
     late = [(r.file_name, r.byte_offset, r.tax_assessment_year, r.file_year) for r in streams.appended(spark, target).collect()]
     assert late == [("2014.csv", 50, 2013, 2014)]
+
+
+def test_compaction_keeps_the_current_state(spark, scratch):
+    def start(landing, target, ckpt):
+        return streams.start_total_by_folio(spark, landing, target, ckpt, files_per_batch=1)
+
+    landing, target, ckpt = f"{scratch}/landing", f"{scratch}/target", f"{scratch}/ckpt"
+    _land(spark, landing, ["2014.csv"])
+    start(landing, target, ckpt).awaitTermination()
+    before = {r.folio: r.total_tax_paid for r in streams.current_totals(spark, target).collect()}
+    upto = streams.compact_totals(spark, target)
+    assert {r.folio: r.total_tax_paid for r in streams.current_totals(spark, target).collect()} == before
+    _land(spark, landing, ["2015.csv", "notes.csv"])
+    start(landing, target, ckpt).awaitTermination()
+    after = {r.folio: r.total_tax_paid for r in streams.current_totals(spark, target).collect()}
+    assert after == {"7": 400003.5, "8": None, None: 3.0, "FOLIO": None, "9": 1.0}
+    assert upto >= 0
