@@ -21,6 +21,8 @@ resumes where it left off.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -119,9 +121,16 @@ def _newest_snapshot(spark: SparkSession, target: str) -> int | None:
     root = snapshot_root(target)
     if not path_exists(spark, root):
         return None
-    done = [int(n.split("=", 1)[1]) for n in list_dirs(spark, root) if n.startswith("upto=")]
-    done = [b for b in done if path_exists(spark, f"{root}/upto={b}/_SUCCESS")]
-    return max(done) if done else None
+    done = [n for n in list_dirs(spark, root) if n.startswith("upto=") and path_exists(spark, f"{root}/{n}/_SUCCESS")]
+    if not done:
+        return None
+    return max(int(n[len("upto=") :].split("-", 1)[0]) for n in done)
+
+
+def _snapshot_path(spark: SparkSession, target: str, upto: int) -> str:
+    root = snapshot_root(target)
+    names = sorted(n for n in list_dirs(spark, root) if n.startswith(f"upto={upto}-") and path_exists(spark, f"{root}/{n}/_SUCCESS"))
+    return f"{root}/{names[0]}"
 
 
 def _changes(spark: SparkSession, target: str) -> DataFrame:
@@ -134,7 +143,7 @@ def _changes(spark: SparkSession, target: str) -> DataFrame:
     upto = _newest_snapshot(spark, target)
     if upto is None:
         return changes
-    base = spark.read.parquet(f"{snapshot_root(target)}/upto={upto}").withColumn(BATCH, F.lit(upto))
+    base = spark.read.parquet(_snapshot_path(spark, target, upto)).withColumn(BATCH, F.lit(upto))
     return changes.where(F.col(BATCH) > upto).unionByName(base)
 
 
@@ -155,12 +164,16 @@ def compact(spark: SparkSession, target: str, current: DataFrame) -> int:
     """Write ``current`` (the state read through the change table) as a snapshot.
 
     The snapshot is named for the newest batch it covers; later reads start
-    from it.  Batch folders are left in place, so retention stays the
-    owner's choice.  Returns the batch the snapshot covers.
+    from the newest complete one.  Nothing is deleted: batch folders and
+    older snapshots stay, so retention stays the owner's choice, and a
+    snapshot that already covers the newest batch is not written again.
+    Returns the batch the snapshot covers.
     """
-    upto = spark.read.parquet(target).agg(F.max(BATCH)).first()[0]
-    current.write.mode("overwrite").parquet(f"{snapshot_root(target)}/upto={upto}")
-    return int(upto)
+    upto = int(spark.read.parquet(target).agg(F.max(BATCH)).first()[0])
+    if _newest_snapshot(spark, target) == upto:
+        return upto
+    current.write.mode("errorifexists").parquet(f"{snapshot_root(target)}/upto={upto}-{uuid.uuid4().hex[:8]}")
+    return upto
 
 
 def compact_totals(spark: SparkSession, target: str) -> int:

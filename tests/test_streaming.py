@@ -6,6 +6,7 @@ import datetime as dt
 
 from millrate.streaming import jobs as streams
 
+# Delivered files made up for the test.
 LINES = {
     "2014.csv": ["p,L,7,c,z,k,n,1,2014,1.5", "p,L,7,c,z,k,n,1,2013,2", "", ",L,8,c,z,k,n,1,2014,"],
     "2015.csv": ["p,L,7,c,z,k,n,1,2015,400000", "p,L,,c,z,k,n,1,2015,3", "PID,LEGAL_TYPE,FOLIO,a,b,c,d,e,f,TAX_PAID"],

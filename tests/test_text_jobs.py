@@ -12,6 +12,7 @@ from millrate.plans import statement_job, text_jobs, totals_job
 from millrate.sinks import text
 from tests.conftest import write_text
 
+# Roll lines made up for the test.
 TAX_LINES = [
     "000-000-001,STRATA,000000000112,00000000,RM-4,Multi,LMP1,100000,2011,1000",
     "000-000-002,STRATA,000000000112,00000000,RM-4,Multi,LMP1,100000,2012,2000",
