@@ -25,16 +25,22 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from millrate.functions.parsing import file_year
 from millrate.operators.relational import DEFAULT_YEAR, HIGH_TAX_THRESHOLD
-from millrate.schemas import LINE_SCHEMA, TAX_COLUMNS
+from millrate.schemas import LINE_SCHEMA, TAX_COLUMNS, TAX_SCHEMA
 from millrate.session import list_dirs, path_exists
 from millrate.sources import dialects
 
 BATCH = "batch"
 _LINE_KEY = ["file_name", "byte_offset"]
+# The ingested table: file name (its partition column, kept as text even when
+# a name looks like a number), offset, then the ten typed roll columns.
+INGESTED_SCHEMA = T.StructType(
+    [T.StructField("file_name", T.StringType()), T.StructField("byte_offset", T.LongType())] + list(TAX_SCHEMA.fields)
+)
 
 
 def line_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
@@ -68,7 +74,11 @@ def _append_new_lines(target: str):
         if path_exists(spark, target):
             # Lines already in the table (a replayed batch, or a file
             # delivered again) are skipped, so the append is idempotent.
-            seen = spark.read.parquet(target).select(*_LINE_KEY)
+            # The table is partitioned by file name, so only the partitions
+            # of this batch's files are read: the batch names a handful of
+            # files, however large the table has grown.
+            files = [r.file_name for r in batch.select("file_name").distinct().collect()]
+            seen = spark.read.schema(INGESTED_SCHEMA).parquet(target).where(F.col("file_name").isin(files)).select(*_LINE_KEY)
             rows = rows.join(seen, _LINE_KEY, "left_anti")
         rows.select("file_name", "byte_offset", *TAX_COLUMNS).write.mode("append").partitionBy("file_name").parquet(target)
 
@@ -94,7 +104,8 @@ def start_ingest(
 
 
 def ingested(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select("file_name", "byte_offset", *TAX_COLUMNS)
+    """The ingested table: one row per line, keyed by file name and offset."""
+    return spark.read.schema(INGESTED_SCHEMA).parquet(target).select("file_name", "byte_offset", *TAX_COLUMNS)
 
 
 # Running aggregates -----------------------------------------------------------

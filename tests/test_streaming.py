@@ -85,3 +85,15 @@ def test_compaction_keeps_the_current_state(spark, scratch):
     after = {r.folio: r.total_tax_paid for r in streams.current_totals(spark, target).collect()}
     assert after == {"7": 400003.5, "8": None, None: 3.0, "FOLIO": None, "9": 1.0}
     assert upto >= 0
+
+
+def test_ingest_keeps_numeric_looking_file_names_as_text(spark, scratch):
+    landing, target, ckpt = f"{scratch}/landing", f"{scratch}/target", f"{scratch}/ckpt"
+    rows = [("2014", 0, "p,L,7,c,z,k,n,1,2014,1.5", dt.datetime(2016, 1, 1))]
+    spark.createDataFrame(rows, "file_name string, byte_offset long, line string, received_at timestamp").write.parquet(landing)
+    streams.start_ingest(spark, landing, target, ckpt).awaitTermination()
+    spark.createDataFrame(rows, "file_name string, byte_offset long, line string, received_at timestamp").write.mode("append").parquet(landing)
+    streams.start_ingest(spark, landing, target, ckpt).awaitTermination()
+    got = streams.ingested(spark, target)
+    assert dict(got.dtypes)["file_name"] == "string"
+    assert [(r.file_name, r.byte_offset) for r in got.collect()] == [("2014", 0)]
