@@ -169,15 +169,31 @@ def address_strict(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def totals_strict(lines: DataFrame, keep: Sequence[str] = (), strip_cr: bool = False) -> DataFrame:
-    """Saved totals: folio and total, split at every single white-space character.
+WHITESPACE = "whitespace"
+TAB = "tab"
 
-    The total must be present and read as a double in the form the JVM
-    prints (``1.0E7``, ``4.9E-324``, ``NaN``); any other line, blank lines
-    included, fails the read.  Fields past the second are ignored.
+
+def totals_strict(
+    lines: DataFrame, keep: Sequence[str] = (), strip_cr: bool = False, split_at: str = WHITESPACE
+) -> DataFrame:
+    """Saved totals: folio and total.
+
+    By default a line is split at every single white-space character, as
+    totals from other systems are read; ``split_at="tab"`` splits only at
+    tabs, which reads back exactly the ``folio<TAB>total`` lines this
+    library writes, even for folios holding spaces.  The total must be
+    present and read as a double in the form the JVM prints (``1.0E7``,
+    ``4.9E-324``, ``NaN``); any other line, blank lines included, fails the
+    read.  Fields past the second are ignored.
     """
     staged = _staged(lines, keep, strip_cr=strip_cr)
-    split = staged.select(*keep, "_line", F.expr(whitespace_fields_sql("_line")).alias("_f"))
+    if split_at == WHITESPACE:
+        fields = whitespace_fields_sql("_line")
+    elif split_at == TAB:
+        fields = fields_sql("_line", "\t")
+    else:
+        raise ValueError(f"unknown totals split {split_at!r}")
+    split = staged.select(*keep, "_line", F.expr(fields).alias("_f"))
     second = field_sql("_f", 1)
     bad = ~F.expr(is_jvm_double_sql(second))
     message = F.concat(F.lit("bad totals line at "), _where_label(keep), F.lit(": "), F.col("_line"))

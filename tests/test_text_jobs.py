@@ -144,3 +144,17 @@ def test_command_lines_check_arguments_before_running(capsys):
     assert "usage" in capsys.readouterr().err
     with pytest.raises(ValueError):
         statement_job.main(["a", "b", "c", "left"])
+
+
+def test_chain_keeps_padded_and_empty_folios(spark, scratch):
+    # Lines with a space-padded folio and an empty folio, made up for the test.
+    lines = [
+        "p,L, 000000000112,c,z,k,n,1,2011,10",
+        "p,L,000000000112,c,z,k,n,1,2011,20",
+        "p,L,,c,z,k,n,1,2011,5",
+    ]
+    write_text(f"{scratch}/tax", "2011.csv", "\n".join(lines) + "\n")
+    write_text(f"{scratch}/a", "Address-2.csv", " 000000000112,ELM,V1\n000000000112,OAK,V2\n,BLANK,V3\n")
+    text_jobs.run_totals_then_statement(spark, f"{scratch}/tax", f"{scratch}/a", f"{scratch}/t", f"{scratch}/s")
+    rows = sorted(tuple(r) for r in text.read_statement(spark, f"{scratch}/s", empty_as_null=False, ordered=False).collect())
+    assert rows == [("", "BLANK", "V3", 5.0), (" 000000000112", "ELM", "V1", 10.0), ("000000000112", "OAK", "V2", 20.0)]
