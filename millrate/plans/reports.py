@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrate import tables as tb
 from millrate.operators import aggregates, joins, ordering, quality, relational, sketches
+from millrate.plans.text_jobs import postal_order
 
 _TAX = "pid, legal_type, folio, land_coordinate, zone_name, zone_category, plan, current_land_value, tax_assessment_year, tax_paid, source_file, received_at"
 
@@ -29,6 +30,7 @@ PROJECTED_TAX_COLUMNS_SQL = "SELECT folio, tax_paid, tax_assessment_year AS asse
 
 
 def projected_tax_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Folio, amount and assessment year (as ``assessment_year``) of every roll row."""
     return relational.project_columns(_tax(spark, tables_dir))
 
 
@@ -36,6 +38,7 @@ ROWS_MISSING_PID_SQL = "SELECT * FROM tax_roll WHERE pid IS NULL"
 
 
 def rows_missing_pid(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roll rows without a parcel id (NULL; ``''`` is a value), for data-quality follow-up."""
     return relational.filter_missing_pid(_tax(spark, tables_dir))
 
 
@@ -43,6 +46,7 @@ HIGH_TAX_ROWS_SQL = "SELECT * FROM tax_roll WHERE tax_assessment_year = 2015 AND
 
 
 def high_tax_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roll rows of 2015 paying more than 350,000."""
     return relational.filter_high_tax(_tax(spark, tables_dir))
 
 
@@ -53,15 +57,18 @@ FROM tax_roll WHERE tax_assessment_year = 2015 AND tax_paid > 3500000
 
 
 def largest_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments of 2015 above 3,500,000, largest first, with their place in that order."""
     payments = relational.large_payments(_tax(spark, tables_dir))
     return ordering.with_global_position(payments, relational.largest_payments_order())
 
 
 def preview_tax_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Any ten roll rows, for a quick look."""
     return relational.preview_rows(_tax(spark, tables_dir))
 
 
 def sampled_tax_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """About one percent of the roll rows, each kept independently, for exploration."""
     return relational.sample_rows(_tax(spark, tables_dir))
 
 
@@ -69,6 +76,7 @@ RECORD_COUNTS_SQL = "SELECT count(pid) AS pid_count, count(*) AS row_count FROM
 
 
 def record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows with a parcel id and all rows of the roll."""
     return relational.count_records(_tax(spark, tables_dir))
 
 
@@ -78,6 +86,7 @@ SELECT source_file, count(pid) AS pid_count, count(*) AS row_count FROM tax_roll
 
 
 def record_counts_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file, rows with a parcel id and all rows, to check loads against deliveries."""
     return relational.count_records_by_file(_tax(spark, tables_dir))
 
 
@@ -88,6 +97,7 @@ FROM tax_roll GROUP BY tax_assessment_year
 
 
 def missing_pid_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per assessment year, rows lacking a parcel id out of all rows."""
     return relational.missing_pid_by_year(_tax(spark, tables_dir))
 
 
@@ -99,6 +109,7 @@ SELECT {_TAX} FROM tax_roll WHERE starts_with(source_file, '2015')
 
 
 def rows_of_two_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows delivered in the 2014 files followed by those of the 2015 files."""
     return relational.union_years(_tax(spark, tables_dir))
 
 
@@ -116,6 +127,7 @@ SELECT 'union', count(pid) FILTER (WHERE starts_with(source_file, '2014') OR sta
 
 
 def union_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of the 2014 files, the 2015 files and their union, to compare."""
     return relational.union_count_audit(_tax(spark, tables_dir))
 
 
@@ -125,6 +137,7 @@ SELECT {_TAX}, count(*) AS copies FROM tax_roll GROUP BY ALL HAVING count(*) >=
 
 
 def repeated_tax_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roll rows that occur more than once, with how often."""
     return relational.repeated_rows(_tax(spark, tables_dir))
 
 
@@ -139,6 +152,7 @@ GROUP BY source_file, tax_assessment_year
 
 
 def late_rows_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per file and year, rows whose assessment year is older than the file's year."""
     return relational.late_roll_rows(_tax(spark, tables_dir))
 
 
@@ -146,6 +160,7 @@ TOTAL_BY_FOLIO_SQL = "SELECT folio, sum(tax_paid) AS total_tax_paid FROM tax_rol
 
 
 def total_by_folio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total tax paid per folio over all years (NULL folios as one group)."""
     return aggregates.total_by_folio(_tax(spark, tables_dir))
 
 
@@ -156,6 +171,7 @@ WHERE folio IS NOT NULL AND tax_paid IS NOT NULL GROUP BY folio
 
 
 def validated_total_by_folio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total per folio over rows that have both a folio and an amount."""
     return aggregates.total_by_folio_strict(_tax(spark, tables_dir))
 
 
@@ -166,6 +182,7 @@ FROM tax_roll GROUP BY folio, tax_assessment_year
 
 
 def yearly_totals_by_folio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tax paid and payment rows per folio and assessment year."""
     return aggregates.yearly_totals_by_folio(_tax(spark, tables_dir))
 
 
@@ -178,6 +195,7 @@ ORDER BY total_tax_paid DESC, folio LIMIT 100
 
 
 def top_folios_by_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 folios that paid the most in total, ranked."""
     return aggregates.top_folios_by_total(_tax(spark, tables_dir))
 
 
@@ -191,6 +209,7 @@ FROM tax_roll GROUP BY folio
 
 
 def payments_by_folio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each folio's payments as one list sorted by year and amount."""
     return aggregates.group_by_folio(_tax(spark, tables_dir))
 
 
@@ -201,6 +220,7 @@ FROM property_address a JOIN tax_roll t ON a.folio = t.folio
 
 
 def address_payment_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each address row paired with each payment of the same folio."""
     return joins.join_inner(_address(spark, tables_dir), _tax(spark, tables_dir))
 
 
@@ -214,6 +234,7 @@ FROM property_address a JOIN totals t ON a.folio = t.folio
 
 
 def statement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each address with its folio's total tax paid: the statement."""
     return joins.join_address_totals(_address(spark, tables_dir), _tax(spark, tables_dir))
 
 
@@ -225,6 +246,7 @@ FROM property_address a JOIN totals t ON a.folio = t.folio
 
 
 def statement_with_both_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The statement with the totals' folio kept beside the address's."""
     return joins.join_keep_keys(_address(spark, tables_dir), _tax(spark, tables_dir))
 
 
@@ -238,28 +260,19 @@ SELECT row_number() OVER (ORDER BY {POSTAL_ORDER}) - 1 AS position, * FROM s
 """
 
 
-def _postal_order():
-    from pyspark.sql import functions as F
-
-    return [
-        F.col("postal_code").asc_nulls_first(),
-        F.col("folio").asc_nulls_first(),
-        F.col("street_name").asc_nulls_first(),
-        F.col("total_tax_paid").asc_nulls_first(),
-    ]
-
-
 def statement_by_postal_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The statement with both keys, sorted by postal code (NULL first), with positions."""
     s = joins.join_keep_keys(_address(spark, tables_dir), _tax(spark, tables_dir))
-    return ordering.with_global_position(s, _postal_order())
+    return ordering.with_global_position(s, postal_order())
 
 
 FIRST_BY_POSTAL_CODE_SQL = STATEMENT_BY_POSTAL_CODE_SQL + "\nORDER BY position LIMIT 5"
 
 
 def first_by_postal_code(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The first ``k`` rows of the postal-code sorted statement."""
     s = joins.join_keep_keys(_address(spark, tables_dir), _tax(spark, tables_dir))
-    return ordering.top_k_with_position(s, _postal_order(), k)
+    return ordering.top_k_with_position(s, postal_order(), k)
 
 
 HIGH_TAX_WITH_ADDRESS_SQL = """
@@ -270,6 +283,7 @@ WHERE t.tax_assessment_year = 2015 AND t.tax_paid > 350000
 
 
 def high_tax_with_address(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments of 2015 above 350,000 with the paying property's addresses."""
     return joins.high_tax_with_address(_tax(spark, tables_dir), _address(spark, tables_dir))
 
 
@@ -283,6 +297,7 @@ WHERE folio IS NOT NULL AND folio NOT IN (SELECT folio FROM tax_roll WHERE folio
 
 
 def unmatched_folios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Folios that drop out of the statement: paying without address, addressed without tax."""
     return joins.unmatched_folios(_tax(spark, tables_dir), _address(spark, tables_dir))
 
 
@@ -294,6 +309,7 @@ SELECT folio, count(*) AS address_count, sum(n)::BIGINT AS row_count FROM p GROU
 
 
 def folios_with_many_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Folios with two or more distinct addresses, which multiply statement rows."""
     return joins.folios_with_many_addresses(_address(spark, tables_dir))
 
 
@@ -309,24 +325,29 @@ SELECT table_name, kind, count(*) AS rows FROM k WHERE kind IS NOT NULL GROUP BY
 
 
 def folio_key_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of folio values that are not twelve plain digits, per table and kind."""
     return quality.folio_key_anomalies(
         {"tax_roll": _tax(spark, tables_dir), "property_address": _address(spark, tables_dir)}
     )
 
 
 def distinct_folios_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct paying folios per assessment year."""
     return sketches.approx_distinct_folios_by_year(_tax(spark, tables_dir))
 
 
 def tax_quantiles_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile payment per assessment year."""
     return sketches.approx_tax_quantiles_by_year(_tax(spark, tables_dir))
 
 
 def dominant_folios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Folios holding an unusually large share of the roll rows, with estimated counts."""
     return sketches.approx_top_folios(_tax(spark, tables_dir))
 
 
 def payment_chunks_by_folio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each folio's sorted payments as bounded chunks."""
     return aggregates.group_by_folio_chunks(_tax(spark, tables_dir))
 
 
@@ -342,6 +363,7 @@ FROM y WINDOW w AS (PARTITION BY folio ORDER BY tax_assessment_year)
 
 
 def yearly_change_by_folio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per folio and year, the total and its change from the folio's previous year."""
     return aggregates.yearly_change_by_folio(_tax(spark, tables_dir))
 
 
@@ -353,4 +375,5 @@ FROM tax_roll GROUP BY zone_category, tax_assessment_year
 
 
 def tax_by_zone_and_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per zone category and year, payment rows, total paid and paying folios."""
     return aggregates.tax_by_zone_and_year(_tax(spark, tables_dir))
