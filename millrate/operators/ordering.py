@@ -4,8 +4,8 @@ A global sort is a range exchange: Spark samples the sort keys, splits the
 key space into ranges of similar size and sorts each range in its own task,
 so the order holds across partitions (and across written part files).  A
 position is then the number of rows in earlier partitions plus the row's
-index in its own partition; only one count per partition reaches the
-driver-side window, never the rows.
+index in its own partition; the running-sum window sees one count per
+partition, never the rows.
 """
 
 from __future__ import annotations

@@ -122,9 +122,11 @@ def _where_label(keep: Sequence[str]) -> Column:
 def strict_ok_sql(arr: str) -> str:
     """True when the strict reading accepts a line split (keeping empty fields) into ``arr``.
 
-    Dropping trailing empty fields leaves at least ten exactly when the
-    tenth field is present and not empty, so the strict test needs no
-    second split: ten or more fields and a decimal tenth field.
+    The strict reading drops trailing empty fields and then needs ten
+    fields with a decimal tenth.  A decimal tenth field is not empty, so
+    dropping never reaches it; and whenever ten fields remain, the tenth is
+    the same field in both splits.  So the test needs no second split: ten
+    or more fields and a decimal tenth field.
     """
     return f"(size({arr}) >= 10 AND {is_decimal_sql(field_sql(arr, 9))})"
 
