@@ -31,5 +31,9 @@ def main(argv: Sequence[str]) -> int:
     return 0
 
 
+def _console() -> int:
+    return main(sys.argv[1:])
+
+
 if __name__ == "__main__":
     sys.exit(main(sys.argv[1:]))
