@@ -6,7 +6,9 @@ collapses the hot folio in every task before the shuffle.  A join that must
 emit one row per pair is not: every row of the hot folio would land in one
 task.  These helpers find the few keys above a share of the rows with a
 mergeable frequent-items sketch, whose result has a proven size bound, and
-spread those keys over several tasks by salting.
+spread those keys over several tasks by salting.  Keys below that share
+but still large in absolute terms are left to adaptive execution, whose
+skew-join handling splits an oversized shuffle partition at run time.
 """
 
 from __future__ import annotations
