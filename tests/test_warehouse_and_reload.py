@@ -63,12 +63,14 @@ def test_reload_replaces_only_delivered_years(spark, scratch):
     )
     path = f"{scratch}/roll"
     reload.create_roll_table(roll, path)
+    untouched = sorted(os.listdir(f"{path}/file_year=2014"))
     delivery = lines_df(spark, ["p,L,9,c,z,k,n,1,2015,9", "", "p,L,9,c,z,k,n,1,2015,9"], file_name="2015-03.csv").selectExpr("*", "CAST(NULL AS TIMESTAMP) AS received_at")
     reload.reload_years(delivery, path)
     once = sorted((r.folio, r.source_file) for r in reload.read_roll_table(spark, path).collect())
     reload.reload_years(delivery, path)
     twice = sorted((r.folio, r.source_file) for r in reload.read_roll_table(spark, path).collect())
     assert once == twice == [("1", "2014.csv"), ("9", "2015-03.csv"), ("9", "2015-03.csv")]
+    assert sorted(os.listdir(f"{path}/file_year=2014")) == untouched
 
 
 def test_quarantine_sets_bad_lines_aside(spark, scratch):
