@@ -21,6 +21,7 @@ resumes where it left off.
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -242,12 +243,38 @@ def current_file_counts(spark: SparkSession, target: str) -> DataFrame:
     return latest(spark, target, ["file_name"], ["pid_count", "row_count"])
 
 
-def _write_statement_changes(target: str, address: DataFrame):
-    addresses = address.select("folio", "street_name", "postal_code").where(F.col("folio").isNotNull())
+ADDRESS_BUCKETS = 1024
 
+
+def folio_bucket(buckets: int = ADDRESS_BUCKETS) -> F.Column:
+    """Hash bucket of a folio, the partition column of a bucketed address table."""
+    return F.pmod(F.xxhash64("folio"), F.lit(buckets)).cast("int")
+
+
+def bucket_addresses(
+    address: DataFrame, path: str, rows_per_bucket: int = 1_000_000, max_buckets: int = ADDRESS_BUCKETS
+) -> int:
+    """Store the address rows that can join (non-NULL folio) partitioned by folio bucket.
+
+    A statement batch then reads only the buckets of the folios it changed:
+    the changed totals are small and broadcast, and dynamic partition
+    pruning turns their buckets into a partition filter on this table.  The
+    number of buckets follows the table's size (about ``rows_per_bucket``
+    rows each, at most ``max_buckets``); it is returned and must be passed
+    to :func:`start_statement`.
+    """
+    rows = address.select("folio", "street_name", "postal_code").where(F.col("folio").isNotNull())
+    buckets = max(1, min(max_buckets, math.ceil(rows.count() / rows_per_bucket)))
+    rows.withColumn("folio_bucket", folio_bucket(buckets)).write.mode("errorifexists").partitionBy("folio_bucket").parquet(path)
+    return buckets
+
+
+def _write_statement_changes(target: str, address_path: str, buckets: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.where(F.col("folio").isNotNull())
-        rows = addresses.join(changed, "folio").select("folio", "street_name", "postal_code", "total_tax_paid")
+        spark = batch.sparkSession
+        addresses = spark.read.parquet(address_path)
+        changed = batch.where(F.col("folio").isNotNull()).withColumn("folio_bucket", folio_bucket(buckets))
+        rows = addresses.join(changed, ["folio_bucket", "folio"]).select("folio", "street_name", "postal_code", "total_tax_paid")
         rows.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{BATCH}={batch_id}")
 
     return write
@@ -256,18 +283,23 @@ def _write_statement_changes(target: str, address: DataFrame):
 def start_statement(
     spark: SparkSession,
     landing: str,
-    address: DataFrame,
+    address_path: str,
     target: str,
     checkpoint: str,
     files_per_batch: int | None = None,
     available_now: bool = True,
     interval: str | None = None,
+    buckets: int = ADDRESS_BUCKETS,
 ) -> StreamingQuery:
-    """Keep the statement current: each batch rewrites the rows of the folios whose total changed."""
+    """Keep the statement current: each batch rewrites the rows of the folios whose total changed.
+
+    ``address_path`` holds the fixed address table as written by
+    :func:`bucket_addresses` with the same ``buckets``.
+    """
     totals = _typed(line_stream(spark, landing, files_per_batch)).groupBy("folio").agg(
         F.sum("tax_paid").alias("total_tax_paid")
     )
-    writer = totals.writeStream.outputMode("update").foreachBatch(_write_statement_changes(target, address))
+    writer = totals.writeStream.outputMode("update").foreachBatch(_write_statement_changes(target, address_path, buckets))
     return _start(writer, checkpoint, available_now, interval)
 
 

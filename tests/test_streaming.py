@@ -55,8 +55,12 @@ def test_running_totals_and_counts(spark, scratch):
 
 
 def test_statement_stream(spark, scratch):
-    address = spark.createDataFrame([("7", "ELM", "V1"), ("7", "ELM", "V1"), ("8", "OAK", None), ("5", "NONE", "V9")], "folio string, street_name string, postal_code string")
-    _, target, _ = _run_twice(spark, scratch, lambda l, t, c: streams.start_statement(spark, l, address, t, c, files_per_batch=1))
+    address = spark.createDataFrame([("7", "ELM", "V1"), ("7", "ELM", "V1"), ("8", "OAK", None), ("5", "NONE", "V9"), (None, "X", "V0")], "folio string, street_name string, postal_code string")
+    buckets = streams.bucket_addresses(address, f"{scratch}/addresses", rows_per_bucket=2)
+    assert buckets == 2
+    _, target, _ = _run_twice(
+        spark, f"{scratch}/s", lambda l, t, c: streams.start_statement(spark, l, f"{scratch}/addresses", t, c, files_per_batch=1, buckets=buckets)
+    )
     rows = sorted((tuple(r) for r in streams.current_statement(spark, target).collect()), key=str)
     assert rows == sorted([("7", "ELM", "V1", 400003.5), ("7", "ELM", "V1", 400003.5), ("8", "OAK", None, None)], key=str)
 
