@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.errors import PySparkException
 
-from millrate.plans import statement_job, text_jobs, totals_job
+from millrate.plans import postal_report_job, statement_job, text_jobs, totals_job, warehouse_job
 from millrate.sinks import text
 from tests.conftest import write_text
 
@@ -141,6 +141,8 @@ def test_command_lines_check_arguments_before_running(capsys):
     assert totals_job.main(["only-one"]) == 2
     assert totals_job.main(["a", "b", "c"]) == 2
     assert statement_job.main(["a", "b", "c"]) == 2
+    assert postal_report_job.main(["a"]) == 2
+    assert warehouse_job.main(["a", "b"]) == 2
     assert "usage" in capsys.readouterr().err
     with pytest.raises(ValueError):
         statement_job.main(["a", "b", "c", "left"])
