@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,21 +24,38 @@ def sketch_capacity(share: float) -> int:
     return max(10000, int(math.ceil(64.0 / share)))
 
 
+MERGE_FAN = 64
+
+
+def merge_spread(fan: int = MERGE_FAN) -> Column:
+    """Group key that spreads a sketch merge over ``fan`` tasks.
+
+    Each scan task's partial sketch goes to one of ``fan`` groups (its
+    partition number modulo ``fan``), which merge in parallel; a second
+    aggregation then merges at most ``fan`` sketches.  No single task ever
+    merges one sketch from every task of a large scan.
+    """
+    return F.pmod(F.spark_partition_id(), F.lit(fan)).alias("_spread")
+
+
 def heavy_keys(df: DataFrame, key: str, share: float) -> DataFrame:
     """Keys holding at least about ``share`` of the non-NULL rows of ``df``.
 
-    One global aggregate: each task folds its rows into a sketch of bounded
-    size, and the sketches are merged.  At most ``ceil(2 / share)`` keys come
-    back, so the result may be broadcast.  Columns: the key, ``approx_rows``
-    (the sketch's estimate, within ``share / 8`` of the rows) and ``n`` (the
-    number of non-NULL keys).
+    Each task folds its rows into a frequent-items sketch of bounded size;
+    the sketches are merged in two levels (see :func:`merge_spread`).  At
+    most ``ceil(2 / share)`` keys come back, so the result may be collected
+    or broadcast.  Columns: the key, ``approx_rows`` (the sketch's estimate,
+    within ``share / 8`` of the rows) and ``n`` (the number of non-NULL
+    keys).
     """
     k = int(math.ceil(2.0 / share))
-    summary = df.where(F.col(key).isNotNull()).agg(
+    capacity = sketch_capacity(share)
+    partial = df.where(F.col(key).isNotNull()).groupBy(merge_spread()).agg(
         F.count(F.lit(1)).alias("n"),
-        F.expr(f"approx_top_k({key}, {k}, {sketch_capacity(share)})").alias("top"),
+        F.expr(f"approx_top_k_accumulate({key}, {capacity})").alias("s"),
     )
-    items = summary.select("n", F.explode("top").alias("t"))
+    merged = partial.agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(s, {capacity})").alias("s"))
+    items = merged.select("n", F.explode(F.expr(f"approx_top_k_estimate(s, {k})")).alias("t"))
     return items.select(
         F.col("t.item").alias(key), F.col("t.count").cast("double").alias("approx_rows"), "n"
     ).where(F.col("approx_rows") >= F.lit(0.75 * share) * F.col("n"))
