@@ -54,7 +54,11 @@ def heavy_keys(df: DataFrame, key: str, share: float) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.expr(f"approx_top_k_accumulate({key}, {capacity})").alias("s"),
     )
-    merged = partial.agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(s, {capacity})").alias("s"))
+    # Grouped by a constant rather than a global aggregate: with no non-NULL
+    # key there is then no group at all, instead of a merge over no sketch.
+    merged = partial.groupBy(F.lit(0).alias("_all")).agg(
+        F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(s, {capacity})").alias("s")
+    )
     items = merged.select("n", F.explode(F.expr(f"approx_top_k_estimate(s, {k})")).alias("t"))
     return items.select(
         F.col("t.item").alias(key), F.col("t.count").cast("double").alias("approx_rows"), "n"

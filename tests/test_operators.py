@@ -203,3 +203,14 @@ def test_chunked_lists_rebuild_the_full_lists(spark):
         rebuilt.setdefault(r.folio, []).extend(tuple(p) for p in r.payments)
     full = {r.folio: [tuple(p) for p in r.payments] for r in aggregates.group_by_folio(tax).collect()}
     assert rebuilt == full
+
+
+def test_sketches_on_empty_and_all_null_input(spark):
+    tax = roll(spark, [("a", None, 2015, None), ("b", None, None, 1.0)])
+    assert heavy_keys(tax, "folio", 0.01).count() == 0
+    assert sketches.approx_top_folios(tax.where("false")).count() == 0
+    distinct = [tuple(r) for r in sketches.approx_distinct_folios_by_year(tax).collect()]
+    assert distinct == [(2015, 0.0)]
+    assert sketches.approx_tax_quantiles_by_year(tax).count() == 0
+    addr = addresses(spark, [("1", "A", "V")])
+    assert joins.join_inner(addr, tax).count() == 0
