@@ -101,3 +101,17 @@ def test_ingest_keeps_numeric_looking_file_names_as_text(spark, scratch):
     got = streams.ingested(spark, target)
     assert dict(got.dtypes)["file_name"] == "string"
     assert [(r.file_name, r.byte_offset) for r in got.collect()] == [("2014", 0)]
+
+
+def test_running_job_on_a_processing_time_trigger(spark, scratch):
+    landing, target, ckpt = f"{scratch}/landing", f"{scratch}/target", f"{scratch}/ckpt"
+    _land(spark, landing, ["2014.csv"])
+    q = streams.start_file_counts(spark, landing, target, ckpt, available_now=False, interval="1 second")
+    try:
+        q.processAllAvailable()
+        _land(spark, landing, ["2015.csv"])
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    counts = {r.file_name: (r.pid_count, r.row_count) for r in streams.current_file_counts(spark, target).collect()}
+    assert counts == {"2014.csv": (2, 3), "2015.csv": (3, 3)}
