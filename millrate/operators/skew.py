@@ -52,7 +52,7 @@ def heavy_keys(df: DataFrame, key: str, share: float) -> DataFrame:
     capacity = sketch_capacity(share)
     partial = df.where(F.col(key).isNotNull()).groupBy(merge_spread()).agg(
         F.count(F.lit(1)).alias("n"),
-        F.expr(f"approx_top_k_accumulate({key}, {capacity})").alias("s"),
+        F.expr(f"approx_top_k_accumulate(`{key}`, {capacity})").alias("s"),
     )
     # Grouped by a constant rather than a global aggregate: with no non-NULL
     # key there is then no group at all, instead of a merge over no sketch.
