@@ -121,7 +121,15 @@ def test_folio_kinds(spark):
 
 def test_global_position_and_top_k(spark):
     df = spark.range(0, 1000).select((F.col("id") * 7919 % 1000).alias("v")).repartition(7)
-    rows = ordering.with_global_position(df, [F.col("v").desc()]).collect()
+    # Keep the sorted ranges in separate partitions so offsets across them are exercised.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = ordering.with_global_position(df, [F.col("v").desc()])
+        parts = numbered.select(F.spark_partition_id().alias("p")).distinct().count()
+        rows = numbered.collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert parts > 1
     assert sorted((r.position, r.v) for r in rows) == [(i, 999 - i) for i in range(1000)]
     top = ordering.top_k_with_position(df, [F.col("v").asc()], 5).collect()
     assert [(r.position, r.v) for r in top] == [(i, i) for i in range(5)]
