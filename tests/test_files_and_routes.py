@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from hypothesis import HealthCheck, given, settings
@@ -48,7 +49,7 @@ street = st.sampled_from(["ELM ST", "OAK AVE", "PINE RD"])
     addresses=st.lists(st.tuples(folio, street), min_size=1, max_size=5),
 )
 def test_three_routes_agree_on_clean_files(spark, payments, addresses):
-    root = f"/tmp/run-{uuid.uuid4().hex[:12]}"
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     # Clean roll and address files made up for the test.
     tax_lines = [f"000-000-{i:03d},LAND,{f},00000000,RS-1,Residential,LMP1,100000,2009,{a}" for i, (f, a) in enumerate(payments)]
     write_text(f"{root}/tax", "2009.csv", "\n".join(tax_lines) + "\n")
