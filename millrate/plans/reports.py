@@ -45,9 +45,11 @@ def rows_missing_pid(spark: SparkSession, tables_dir: str) -> DataFrame:
 HIGH_TAX_ROWS_SQL = "SELECT * FROM tax_roll WHERE tax_assessment_year = 2015 AND tax_paid > 350000"
 
 
-def high_tax_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Roll rows of 2015 paying more than 350,000."""
-    return relational.filter_high_tax(_tax(spark, tables_dir))
+def high_tax_rows(
+    spark: SparkSession, tables_dir: str, year: int = 2015, threshold: float = relational.HIGH_TAX_THRESHOLD
+) -> DataFrame:
+    """Roll rows of ``year`` (2015) paying more than ``threshold`` (350,000)."""
+    return relational.filter_high_tax(_tax(spark, tables_dir), year, threshold)
 
 
 LARGEST_PAYMENTS_SQL = """
@@ -56,28 +58,30 @@ FROM tax_roll WHERE tax_assessment_year = 2015 AND tax_paid > 3500000
 """
 
 
-def largest_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Payments of 2015 above 3,500,000, largest first, with their place in that order."""
-    payments = relational.large_payments(_tax(spark, tables_dir))
+def largest_payments(
+    spark: SparkSession, tables_dir: str, year: int = 2015, threshold: float = relational.LARGEST_PAYMENT_THRESHOLD
+) -> DataFrame:
+    """Payments of ``year`` (2015) above ``threshold`` (3,500,000), largest first, with their place in that order."""
+    payments = relational.large_payments(_tax(spark, tables_dir), year, threshold)
     return ordering.with_global_position(payments, relational.largest_payments_order())
 
 
-def preview_tax_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Any ten roll rows, for a quick look."""
-    return relational.preview_rows(_tax(spark, tables_dir))
+def preview_tax_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Any ``n`` roll rows, for a quick look."""
+    return relational.preview_rows(_tax(spark, tables_dir), n)
 
 
-def sampled_tax_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """About one percent of the roll rows, each kept independently, for exploration."""
-    return relational.sample_rows(_tax(spark, tables_dir))
+def sampled_tax_rows(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int | None = None) -> DataFrame:
+    """About ``fraction`` (one percent) of the roll rows, each kept independently, for exploration."""
+    return relational.sample_rows(_tax(spark, tables_dir), fraction, seed)
 
 
 RECORD_COUNTS_SQL = "SELECT count(pid) AS pid_count, count(*) AS row_count FROM tax_roll"
 
 
-def record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows with a parcel id and all rows of the roll."""
-    return relational.count_records(_tax(spark, tables_dir))
+def record_counts(spark: SparkSession, tables_dir: str, year: int | None = None) -> DataFrame:
+    """Rows with a parcel id and all rows of the roll, or of one assessment year."""
+    return relational.count_records(_tax(spark, tables_dir), year)
 
 
 RECORD_COUNTS_BY_FILE_SQL = """
@@ -108,9 +112,9 @@ SELECT {_TAX} FROM tax_roll WHERE starts_with(source_file, '2015')
 """
 
 
-def rows_of_two_years(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rows delivered in the 2014 files followed by those of the 2015 files."""
-    return relational.union_years(_tax(spark, tables_dir))
+def rows_of_two_years(spark: SparkSession, tables_dir: str, first: int = 2014, second: int = 2015) -> DataFrame:
+    """The rows delivered in the ``first`` year's files followed by those of the ``second``'s."""
+    return relational.union_years(_tax(spark, tables_dir), first, second)
 
 
 UNION_COUNT_AUDIT_SQL = """
@@ -126,9 +130,9 @@ SELECT 'union', count(pid) FILTER (WHERE starts_with(source_file, '2014') OR sta
 """
 
 
-def union_count_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts of the 2014 files, the 2015 files and their union, to compare."""
-    return relational.union_count_audit(_tax(spark, tables_dir))
+def union_count_audit(spark: SparkSession, tables_dir: str, first: int = 2014, second: int = 2015) -> DataFrame:
+    """Counts of the two years' files and of their union, to compare."""
+    return relational.union_count_audit(_tax(spark, tables_dir), first, second)
 
 
 REPEATED_TAX_ROWS_SQL = f"""
@@ -194,9 +198,9 @@ ORDER BY total_tax_paid DESC, folio LIMIT 100
 """
 
 
-def top_folios_by_total(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 100 folios that paid the most in total, ranked."""
-    return aggregates.top_folios_by_total(_tax(spark, tables_dir))
+def top_folios_by_total(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` (100) folios that paid the most in total, ranked."""
+    return aggregates.top_folios_by_total(_tax(spark, tables_dir), k)
 
 
 PAYMENTS_BY_FOLIO_SQL = """
@@ -219,9 +223,9 @@ FROM property_address a JOIN tax_roll t ON a.folio = t.folio
 """
 
 
-def address_payment_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each address row paired with each payment of the same folio."""
-    return joins.join_inner(_address(spark, tables_dir), _tax(spark, tables_dir))
+def address_payment_pairs(spark: SparkSession, tables_dir: str, join_type: str = "inner") -> DataFrame:
+    """Each address row paired with each payment of the same folio (``join_type``: inner, any case)."""
+    return joins.join_inner(_address(spark, tables_dir), _tax(spark, tables_dir), join_type)
 
 
 _TOTALS_CTE = "totals AS (SELECT folio, sum(tax_paid) AS total_tax_paid FROM tax_roll WHERE folio IS NOT NULL GROUP BY folio)"
@@ -282,9 +286,11 @@ WHERE t.tax_assessment_year = 2015 AND t.tax_paid > 350000
 """
 
 
-def high_tax_with_address(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Payments of 2015 above 350,000 with the paying property's addresses."""
-    return joins.high_tax_with_address(_tax(spark, tables_dir), _address(spark, tables_dir))
+def high_tax_with_address(
+    spark: SparkSession, tables_dir: str, year: int = 2015, threshold: float = relational.HIGH_TAX_THRESHOLD
+) -> DataFrame:
+    """Payments of ``year`` (2015) above ``threshold`` (350,000) with the paying property's addresses."""
+    return joins.high_tax_with_address(_tax(spark, tables_dir), _address(spark, tables_dir), year, threshold)
 
 
 UNMATCHED_FOLIOS_SQL = """
@@ -341,9 +347,9 @@ def tax_quantiles_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sketches.approx_tax_quantiles_by_year(_tax(spark, tables_dir))
 
 
-def dominant_folios(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Folios holding an unusually large share of the roll rows, with estimated counts."""
-    return sketches.approx_top_folios(_tax(spark, tables_dir))
+def dominant_folios(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    """Folios holding more than about ``share`` of the roll rows, with estimated counts."""
+    return sketches.approx_top_folios(_tax(spark, tables_dir), share)
 
 
 def payment_chunks_by_folio(spark: SparkSession, tables_dir: str) -> DataFrame:
