@@ -99,11 +99,6 @@ def warehouse_text_sql(x: str) -> str:
     return f"(CASE WHEN {x} = {sql_string(NULL_MARKER)} THEN NULL ELSE {x} END)"
 
 
-def col(sql: str) -> Column:
-    """Column for a SQL expression built by this module."""
-    return F.expr(sql)
-
-
 def glob_regex(pattern: str) -> str:
     """Regular expression for a file-name glob: ``*`` any run, ``?`` one character.
 

@@ -46,13 +46,6 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def list_files(spark: SparkSession, path: str) -> list[str]:
-    """Names of the visible files directly inside a folder, in name order."""
-    fs, p = _path(spark, path)
-    names = [s.getPath().getName() for s in fs.listStatus(p) if s.isFile()]
-    return sorted(n for n in names if not n.startswith(("_", ".")))
-
-
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders directly inside a folder, in name order."""
     fs, p = _path(spark, path)
