@@ -160,3 +160,17 @@ def test_chain_keeps_padded_and_empty_folios(spark, scratch):
     text_jobs.run_totals_then_statement(spark, f"{scratch}/tax", f"{scratch}/a", f"{scratch}/t", f"{scratch}/s")
     rows = sorted(tuple(r) for r in text.read_statement(spark, f"{scratch}/s", empty_as_null=False, ordered=False).collect())
     assert rows == [("", "BLANK", "V3", 5.0), (" 000000000112", "ELM", "V1", 10.0), ("000000000112", "OAK", "V2", 20.0)]
+
+
+def test_write_statement_bytes_order_and_nulls(spark, scratch):
+    rows = [("008", "OAK", None, 2.5), ("007", "ELM", "V1", None), (None, "X", "V2", 1.0e7), ("007", "ELM", "V0", 3.0)]
+    df = spark.createDataFrame(rows, "folio string, street_name string, postal_code string, total_tax_paid double")
+    text.write_statement(df, f"{scratch}/out")
+    assert _part_lines(f"{scratch}/out") == [",X,V2\t1.0E7", "007,ELM,V0\t3.0", "007,ELM,V1\t", "008,OAK,\t2.5"]
+    back = [tuple(r) for r in text.read_statement(spark, f"{scratch}/out").orderBy("position").collect()]
+    assert back == [(0, None, "X", "V2", 1.0e7), (1, "007", "ELM", "V0", 3.0), (2, "007", "ELM", "V1", None), (3, "008", "OAK", None, 2.5)]
+    with pytest.raises(FileExistsError):
+        text.write_statement(df, f"{scratch}/out")
+    bad = spark.createDataFrame([("007", "ELM\tST", "V1", 1.0)], "folio string, street_name string, postal_code string, total_tax_paid double")
+    with pytest.raises(PySparkException):
+        text.write_statement(bad, f"{scratch}/bad")
