@@ -51,3 +51,19 @@ def test_sum_is_partial_before_the_shuffle_and_before_the_join(spark, small):
 def test_no_python_evaluation(spark, small, report):
     plan = plan_text(report(spark, small))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+@pytest.mark.parametrize("report,merge", [
+    (rp.dominant_folios, "approx_top_k_combine"),
+    (rp.distinct_folios_by_year, "hll_union_agg"),
+    (rp.tax_quantiles_by_year, "kll_merge_agg_double"),
+])
+def test_sketches_merge_in_two_levels(spark, small, report, merge):
+    plan = plan_text(report(spark, small))
+    assert merge in plan and "SPARK_PARTITION_ID" in plan.upper()
+    assert plan.count("Exchange") >= 2
+
+
+def test_positions_come_from_a_checkpointed_sort(spark, small):
+    plan = plan_text(rp.statement_by_postal_code(spark, small))
+    assert "ExistingRDD" in plan and "BroadcastHashJoin" in plan
