@@ -45,8 +45,12 @@ def expected(line):
     def get(i):
         return f[i] if i < len(f) else None
 
-    strict_ok = len(f) >= 10 and DECIMAL.fullmatch(f[9]) is not None
-    strict = (strict_ok, f[2] if strict_ok else None, decimal(f[9]) if strict_ok else None)
+    # Strict: drop trailing empty fields, then need ten fields and a decimal tenth.
+    t = list(f)
+    while t and t[-1] == "":
+        t.pop()
+    strict_ok = len(t) >= 10 and DECIMAL.fullmatch(t[9]) is not None
+    strict = (strict_ok, t[2] if strict_ok else None, decimal(t[9]) if strict_ok else None)
     if body == "":
         return None, None, strict
 
