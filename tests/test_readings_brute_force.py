@@ -85,3 +85,54 @@ def test_readings_match_the_rules(spark, batch):
         assert lenient.get(i) == want_l, line
         assert warehouse.get(i) == want_w, line
         assert strict[i] == want_s, line
+
+
+JVM_DOUBLE = re.compile(r"[+-]?(?:NaN|Infinity|(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)")
+# Address and totals pieces made up for the test.
+ADDRESS_FIELDS = ["", "\\N", "007", " 007", "ELM ST", "unit 4", "V6A 1A1", "v6a1a1", "É", "\t"]
+TOTAL_TEXT = ["25.0", "1.0E7", "4.9E-324", "NaN", "-0.5", "abc", "", "1e", "Infinity"]
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(batch=st.lists(st.tuples(st.lists(st.sampled_from(ADDRESS_FIELDS), max_size=5), st.booleans()), min_size=1, max_size=40))
+def test_address_readings_match_the_rules(spark, batch):
+    raw = [",".join(f) + ("\r" if cr else "") for f, cr in batch]
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(raw)], "byte_offset long, line string")
+    got_l = {r.byte_offset: (r.folio, r.street_name, r.postal_code) for r in dialects.read_address(df, keep=("byte_offset",)).collect()}
+    got_w = {r.byte_offset: (r.folio, r.street_name, r.postal_code) for r in dialects.read_address(df, dialects.WAREHOUSE, keep=("byte_offset",)).collect()}
+    for i, line in enumerate(raw):
+        body = line[:-1] if line.endswith("\r") else line
+        if body == "":
+            assert i not in got_l and i not in got_w
+            continue
+        f = body.split(",") + [None, None, None]
+        assert got_l[i] == tuple(None if v == "" else v for v in f[:3]), line
+        assert got_w[i] == tuple(None if v == "\\N" else v for v in f[:3]), line
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(batch=st.lists(st.tuples(st.sampled_from(["007", "", " 8"]), st.sampled_from(["\t", " ", "  ", "\t\t"]), st.sampled_from(TOTAL_TEXT)), min_size=1, max_size=30))
+def test_saved_totals_match_the_rules(spark, batch):
+    raw = [folio + sep + total for folio, sep, total in batch]
+    parsed = []
+    for line in raw:
+        f = re.split(WS, line)
+        ok = len(f) >= 2 and JVM_DOUBLE.fullmatch(f[1]) is not None
+        parsed.append((ok, f[0], float(f[1]) if ok else None))
+    good = [(i, line) for i, line in enumerate(raw) if parsed[i][0]]
+    if good:
+        df = spark.createDataFrame(good, "byte_offset long, line string")
+        got = {r.byte_offset: (r.folio, r.total_tax_paid) for r in dialects.totals_strict(df, keep=("byte_offset",)).collect()}
+        for i, _ in good:
+            folio, value = got[i]
+            assert folio == parsed[i][1]
+            assert value == parsed[i][2] or (value != value and parsed[i][2] != parsed[i][2])
+    bad = [(i, line) for i, line in enumerate(raw) if not parsed[i][0]]
+    if bad:
+        df = spark.createDataFrame(bad[:1], "byte_offset long, line string")
+        try:
+            dialects.totals_strict(df, keep=("byte_offset",)).count()
+        except Exception:
+            pass
+        else:
+            raise AssertionError(f"bad totals line was accepted: {bad[0][1]!r}")
