@@ -136,3 +136,25 @@ def test_saved_totals_match_the_rules(spark, batch):
             pass
         else:
             raise AssertionError(f"bad totals line was accepted: {bad[0][1]!r}")
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(batch=lines)
+def test_line_status_matches_the_rules(spark, batch):
+    df = spark.createDataFrame([(i, line) for i, line in enumerate(batch)], "byte_offset long, line string")
+    got = {r.byte_offset: r.status for r in dialects.tax_line_status(df, keep=("byte_offset",)).collect()}
+    for i, line in enumerate(batch):
+        body = line[:-1] if line.endswith("\r") else line
+        f = body.split(",")
+        if body == "":
+            want = "blank"
+        elif len(f) < 10:
+            want = "too_few_fields"
+        elif re.fullmatch(WS + "*", f[9]):
+            want = "missing_amount"
+        elif DECIMAL.fullmatch(f[9]) is None:
+            want = "bad_amount"
+        else:
+            want = "ok"
+        assert got[i] == want, line
+        assert (want == "ok") == expected(line)[2][0], line
