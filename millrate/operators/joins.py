@@ -29,7 +29,13 @@ def check_join_type(join_type: str | None) -> str:
     return name
 
 
-def join_inner(address: DataFrame, tax: DataFrame, join_type: str = "inner", hot_share: float = 0.01) -> DataFrame:
+def join_inner(
+    address: DataFrame,
+    tax: DataFrame,
+    join_type: str = "inner",
+    hot_share: float = 0.01,
+    rows_per_task: int = 2_000_000,
+) -> DataFrame:
     """Each address row paired with each payment row of the same folio.
 
     m addresses and n payments of a folio give m x n rows.  The join type is
@@ -39,7 +45,7 @@ def join_inner(address: DataFrame, tax: DataFrame, join_type: str = "inner", hot
     check_join_type(join_type)
     payments = tax.select("folio", "tax_paid").where(F.col("folio").isNotNull())
     addresses = address.select("folio", "street_name", "postal_code").where(F.col("folio").isNotNull())
-    return salted_join(payments, addresses, "folio", share=hot_share).select(
+    return salted_join(payments, addresses, "folio", share=hot_share, rows_per_task=rows_per_task).select(
         "folio", "street_name", "postal_code", "tax_paid"
     )
 
@@ -67,6 +73,7 @@ def high_tax_with_address(
     year: int = DEFAULT_YEAR,
     threshold: float = HIGH_TAX_THRESHOLD,
     hot_share: float = 0.01,
+    rows_per_task: int = 2_000_000,
 ) -> DataFrame:
     """Large payments of a year, each paired with every address row of its folio.
 
@@ -75,7 +82,9 @@ def high_tax_with_address(
     """
     payments = filter_high_tax(tax, year, threshold).select("folio", "tax_paid").where(F.col("folio").isNotNull())
     a = address.select("folio", "street_name", "postal_code").where(F.col("folio").isNotNull())
-    return salted_join(payments, a, "folio", share=hot_share).select("folio", "street_name", "postal_code", "tax_paid")
+    return salted_join(payments, a, "folio", share=hot_share, rows_per_task=rows_per_task).select(
+        "folio", "street_name", "postal_code", "tax_paid"
+    )
 
 
 def unmatched_folios(tax: DataFrame, address: DataFrame) -> DataFrame:

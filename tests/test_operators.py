@@ -222,3 +222,15 @@ def test_sketches_on_empty_and_all_null_input(spark):
     assert sketches.approx_tax_quantiles_by_year(tax).count() == 0
     addr = addresses(spark, [("1", "A", "V")])
     assert joins.join_inner(addr, tax).count() == 0
+
+
+def test_salting_on_the_real_roll_matches_a_plain_join(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    tax = spark.read.parquet(f"{folder}/tax_roll.parquet")
+    address = spark.read.parquet(f"{folder}/property_address.parquet")
+    # A small target per task makes the hot folio split into many salts here.
+    salted = joins.join_inner(address, tax, rows_per_task=100)
+    plain = address.join(tax.select("folio", "tax_paid"), "folio").select("folio", "street_name", "postal_code", "tax_paid")
+    assert "_salt" in plan_text(salted)
+    assert salted.count() == plain.count()
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
