@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrate.llm.block_names import exact_copies
+from millrate.llm.mixing import mix_sources
+from millrate.llm.packing import pack_documents
 from millrate.llm.pivot_search import top_k
 from millrate.llm.secrets import SecretRule, secret_spans
+from millrate.llm.tokens import vocabulary_path
+from millrate.llm.toxicity import fit_toxicity
 from millrate.llm.url_rules import ALLOW, BLOCK, host_word_rule, judge_urls, prefix_rule
 from millrate.tables import load
 
@@ -25,6 +29,9 @@ SITE_RULES = [
 #: Words of host names that a text corpus leaves out unless a site rule allows them.
 BLOCKED_HOST_WORDS = ["adult", "casino", "poker", "porn", "xxx"]
 
+#: No source is read more than this many times as often as the largest one.
+MOST_REPEATS = 2.0
+
 BASE_SECRETS = [
     SecretRule(
         "assign",
@@ -78,3 +85,26 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth vector with all other vectors."""
     return top_k(spark, load(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
+
+
+def _held_out(doc_id):
+    """A fifth of the documents, whose labels are kept for measuring."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never sees the labels of the held-out fifth."""
+    docs = load(spark, tables_dir, "documents")
+    model = fit_toxicity(docs, load(spark, tables_dir, "labels").where(~_held_out(F.col("doc_id"))))
+    scored = docs.select("doc_id", _held_out(F.col("doc_id")).alias("held_out"), model.score(F.col("text")).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in mixed order, small sources repeated within the limit."""
+    return mix_sources(spark, load(spark, tables_dir, "documents"), most_repeats=MOST_REPEATS)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1024 tokens."""
+    return pack_documents(spark, load(spark, tables_dir, "documents"), vocabulary_path())

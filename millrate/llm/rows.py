@@ -27,9 +27,11 @@ def written(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def with_places(table: DataFrame) -> DataFrame:
+    """``ROW`` beside each whole row as the struct ``row``, so that no column name can clash."""
+    return placed(table, row=F.struct(*(table[f"`{c}`"] for c in table.columns)))
+
+
 def keep_rows(table: DataFrame, places: DataFrame) -> DataFrame:
     """The rows of ``table`` whose place is in ``places`` (column ``ROW``), with the table's own columns."""
-    marked = table.select(F.struct(*(table[f"`{c}`"] for c in table.columns)).alias("row")).select(
-        F.monotonically_increasing_id().alias(ROW), "row"
-    )
-    return marked.join(places.select(ROW), ROW, "left_semi").select("row.*")
+    return with_places(table).join(places.select(ROW), ROW, "left_semi").select("row.*")

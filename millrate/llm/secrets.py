@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 _GAP = "\0"
 _MOST_EXPANSIONS = 200
+_SMALL_SET = 4
 _SLICE_BYTES = 1 << 22
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
@@ -49,6 +50,8 @@ def _expansions(nodes) -> set[str]:
     for kind, value in nodes:
         if kind is op.LITERAL:
             parts.append({chr(value).lower()})
+        elif kind is op.IN and len(value) <= _SMALL_SET and all(k is op.LITERAL for k, _ in value):
+            parts.append({chr(c).lower() for _, c in value})
         elif kind is op.SUBPATTERN:
             parts.append(_expansions(value[-1]))
         elif kind is op.BRANCH:
