@@ -14,6 +14,7 @@ from millrate.llm.mixing import mix_sources
 from millrate.llm.packing import pack_documents
 from millrate.llm.pivot_search import top_k
 from millrate.llm.secrets import SecretRule, secret_spans
+from millrate.llm.similar_texts import similar_groups
 from millrate.llm.tokens import vocabulary_path
 from millrate.llm.toxicity import fit_toxicity
 from millrate.llm.url_rules import ALLOW, BLOCK, host_word_rule, judge_urls, prefix_rule
@@ -108,3 +109,8 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 tokens."""
     return pack_documents(spark, load(spark, tables_dir, "documents"), vocabulary_path())
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by sharing 85 of 100 four-word shingles."""
+    return similar_groups(spark, load(spark, tables_dir, "documents"), width=4, percent=85)
