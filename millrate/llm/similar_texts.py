@@ -1,15 +1,16 @@
 """Group texts whose shingle sets are similar, by prefixes of single tokens and token pairs.
 
 Tokens are the hashed word shingles of a text.  In any fixed order of tokens,
-two sets with a Jaccard similarity of at least t share two tokens among the
-first n - ceil(t * n) + 2 of each.  The order puts the corpus' most frequent
-tokens last, so these prefixes are mostly rare tokens.
+two sets with a Jaccard similarity of at least t share k tokens among the first
+n - ceil(t * n) + k of each (or all they share, if that is fewer).  The order
+puts the corpus' most frequent tokens last, so these prefixes are mostly rare
+tokens.
 
 1. Texts with equal sets are one node.  The smallest tokens of each node link
    it to one partner for each token, and verified links form first groups.
 2. Prefix tokens that occur in one group only are settled.  Of the others, rare
    ones are indexed singly and frequent ones in pairs.  Texts of different
-   groups that meet there are verified too.
+   groups that meet there, and can share k tokens, are verified too.
 
 Every pair of similar texts meets in one of the two steps or is already in one
 group, so the groups are exact.  No list of a token's texts is ever gathered.
@@ -30,6 +31,8 @@ from millrate.llm.rows import ROW, keep_rows, placed, written
 from millrate.llm.shingles import shingle_set
 
 SEEDS = 4
+#: Tokens that the prefixes of similar texts share (k above).
+SHARED = 12
 #: The order of tokens is sent to every task, so it knows at most this many frequent ones.
 MOST_ORDERED = 1 << 17
 #: A token in more texts than this is indexed in pairs.
@@ -104,7 +107,7 @@ def _prefixes(width: int, percent: int, last: np.ndarray):
                 seen.clear()
             seen.add(node)
             late = last[np.minimum(np.searchsorted(last, tokens), len(last) - 1)] == tokens if len(last) else np.zeros(len(tokens), bool)
-            keep = len(tokens) - (percent * len(tokens) + 99) // 100 + 2
+            keep = len(tokens) - (percent * len(tokens) + 99) // 100 + SHARED
             nodes.append(node)
             lists.append(np.concatenate([tokens[~late], tokens[late]])[:keep].view(np.int64))
             if len(nodes) >= 2000:
@@ -150,10 +153,10 @@ def _verified(spark: SparkSession, pairs: DataFrame, texts: DataFrame, facts: Da
 
 
 def _across(keyed: DataFrame) -> DataFrame:
-    """Pairs of nodes (a, b) that share a key but no label."""
+    """Pairs of nodes (a, b) that share a key but no label, with the number of keys they share."""
     a = keyed.select("key", F.col("node").alias("a"), F.col("label").alias("label_a"))
     b = keyed.select("key", F.col("node").alias("b"), F.col("label").alias("label_b"))
-    return a.join(b, "key").where("label_a < label_b").select("a", "b").distinct()
+    return a.join(b, "key").where("label_a < label_b").groupBy("a", "b").agg(F.count("*").alias("shared"))
 
 
 def _unsettled(spark: SparkSession, keyed: DataFrame) -> DataFrame:
@@ -181,10 +184,18 @@ def _groups(spark: SparkSession, docs: DataFrame, doc_id: str, text: str, width:
         "node", F.coalesce("label", "node").alias("label"), F.explode("tokens").alias("key")
     )
     unsettled = _unsettled(spark, keyed)
-    pairs = _across(unsettled.where(f"n <= {FREQUENT}"))
     often = unsettled.where(f"n > {FREQUENT}").groupBy("node", "label").agg(F.sort_array(F.collect_set("key")).alias("keys"))
+    often = written(spark, often, "frequent-tokens")
+    pairs = _across(unsettled.where(f"n <= {FREQUENT}"))
+    for x in "ab":
+        sizes = facts.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}")).distinct()
+        more = often.select(F.col("node").alias(x), F.size("keys").alias(f"more_{x}"))
+        pairs = pairs.join(sizes, x).join(more, x, "left")
+    needed = F.least(F.lit(SHARED), F.ceil(F.greatest("n_a", "n_b") * percent / 100))
+    possible = F.col("shared") + F.least(F.coalesce("more_a", F.lit(0)), F.coalesce("more_b", F.lit(0)))
+    pairs = pairs.where(possible >= needed).select("a", "b")
     two = F.expr("flatten(transform(keys, (x, i) -> transform(slice(keys, i + 2, size(keys)), y -> xxhash64(x, y))))")
-    pairs = pairs.union(_across(_unsettled(spark, often.select("node", "label", F.explode(two).alias("key")))))
+    pairs = pairs.union(_across(_unsettled(spark, often.select("node", "label", F.explode(two).alias("key")))).select("a", "b"))
     links = links.union(_verified(spark, pairs, texts, facts, width, percent))
 
     labels = components(spark, links)
