@@ -13,6 +13,7 @@ from millrate.llm.block_names import exact_copies
 from millrate.llm.mixing import mix_sources
 from millrate.llm.packing import pack_documents
 from millrate.llm.pivot_search import top_k
+from millrate.llm.repeated_passages import without_repeats
 from millrate.llm.secrets import SecretRule, secret_spans
 from millrate.llm.similar_texts import similar_groups
 from millrate.llm.tokens import vocabulary_path
@@ -114,3 +115,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by sharing 85 of 100 four-word shingles."""
     return similar_groups(spark, load(spark, tables_dir, "documents"), width=4, percent=85)
+
+
+def removed_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes that occurred before, and a digest of the rest."""
+    return without_repeats(spark, load(spark, tables_dir, "documents")).drop("kept_text")

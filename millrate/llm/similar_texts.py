@@ -6,8 +6,10 @@ n - ceil(t * n) + k of each (or all they share, if that is fewer).  The order
 puts the corpus' most frequent tokens last, so these prefixes are mostly rare
 tokens.
 
-1. Texts with equal sets are one node.  The smallest tokens of each node link
-   it to one partner for each token, and verified links form first groups.
+1. Texts with equal sets are one node.  For each of its smallest tokens, a node
+   is compared with one other: the one with the largest share of tokens that
+   repeat nearby, which in a group of edited copies is the original.  Verified
+   links form first groups.
 2. Prefix tokens that occur in one group only are settled.  Of the others, rare
    ones are indexed singly and frequent ones in pairs.  Texts of different
    groups that meet there, and can share k tokens, are verified too.
@@ -64,9 +66,12 @@ def _survey(width: int):
     def flush(facts: list, seeds: list, sets: list) -> Iterator[pa.RecordBatch]:
         yield table(_FACT, *zip(*facts))
         if sets:
-            yield table(_SEED, *(np.concatenate(c) for c in zip(*seeds)), np.zeros(sum(len(s[0]) for s in seeds)))
-            tokens, counts = np.unique(np.concatenate(sets), return_counts=True)
+            tokens, place, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
             often = counts > 2
+            ends = np.cumsum([len(s) for s in sets])
+            common = np.diff(np.concatenate([[0], np.cumsum(often[place])])[np.concatenate([[0], ends])])
+            share = 1_000_000 * common // np.diff(np.concatenate([[0], ends]))
+            yield table(_SEED, *(np.concatenate(c) for c in zip(*seeds)), np.repeat(share, [len(s[0]) for s in seeds]))
             if often.any():
                 yield table(_COUNT, tokens[often].view(np.int64), counts[often], counts[often])
 
@@ -170,9 +175,9 @@ def _groups(spark: SparkSession, docs: DataFrame, doc_id: str, text: str, width:
     texts = placed(docs, text=F.col(f"`{text}`"))
     survey = written(spark, texts.mapInArrow(_survey(width), "kind long, a long, b long, c long"), "shingle-survey")
     facts = survey.where(f"kind = {_FACT}").select(F.col("a").alias(ROW), F.col("b").alias("node"), F.col("c").alias("n"))
-    seeds = survey.where(f"kind = {_SEED}").select(F.col("a").alias("node"), F.col("b").alias("token")).distinct()
-    hubs = seeds.groupBy("token").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    stars = seeds.join(written(spark, hubs, "hubs"), "token").where("node > hub")
+    seeds = survey.where(f"kind = {_SEED}").groupBy(F.col("a").alias("node"), F.col("b").alias("token")).agg(F.max("c").alias("share"))
+    hubs = seeds.groupBy("token").agg(F.max(F.struct("share", "node"))["node"].alias("hub"), F.count("*").alias("n")).where("n > 1")
+    stars = seeds.join(written(spark, hubs, "hubs"), "token").where("node != hub")
     links = _verified(spark, stars.select(F.col("hub").alias("a"), F.col("node").alias("b")), texts, facts, width, percent)
     first = components(spark, links)
 
@@ -194,8 +199,13 @@ def _groups(spark: SparkSession, docs: DataFrame, doc_id: str, text: str, width:
     needed = F.least(F.lit(SHARED), F.ceil(F.greatest("n_a", "n_b") * percent / 100))
     possible = F.col("shared") + F.least(F.coalesce("more_a", F.lit(0)), F.coalesce("more_b", F.lit(0)))
     pairs = pairs.where(possible >= needed).select("a", "b")
+    # Pairs that share no rare token share enough frequent ones, and so two among the first of those.
+    sizes = facts.select("node", F.least(F.lit(SHARED), F.ceil(F.col("n") * percent / 100)).alias("needed")).distinct()
+    first_keys = often.join(sizes, "node").where("size(keys) >= needed").selectExpr(
+        "node", "label", "slice(keys, 1, size(keys) - int(needed) + 2) AS keys"
+    )
     two = F.expr("flatten(transform(keys, (x, i) -> transform(slice(keys, i + 2, size(keys)), y -> xxhash64(x, y))))")
-    pairs = pairs.union(_across(_unsettled(spark, often.select("node", "label", F.explode(two).alias("key")))).select("a", "b"))
+    pairs = pairs.union(_across(_unsettled(spark, first_keys.select("node", "label", F.explode(two).alias("key")))).select("a", "b"))
     links = links.union(_verified(spark, pairs, texts, facts, width, percent))
 
     labels = components(spark, links)
