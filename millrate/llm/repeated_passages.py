@@ -101,6 +101,14 @@ def front_coded(entries: list[bytes]) -> tuple[bytes, bytes, bytes]:
     return np.array(shared, np.uint8).tobytes(), np.array([len(r) for r in rests], np.uint8).tobytes(), b"".join(rests)
 
 
+def _packed(data: bytes) -> bytes:
+    return pa.compress(data, codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, size: int) -> bytes:
+    return pa.decompress(data, size, codec="zstd", asbytes=True) if size else b""
+
+
 def _run(shared: bytes, sizes: bytes, rests: bytes, *columns: np.ndarray) -> Iterator[tuple]:
     entry, at = b"", 0
     for i, (n, size) in enumerate(zip(shared, sizes)):
@@ -168,7 +176,9 @@ def _sorted_runs(repeated, ranges: int):
         for number, part in parts.items():
             part.sort()
             columns = [np.array([p[1] for p in part], np.uint8), *(np.array([p[2][i] for p in part], np.int64) for i in range(3))]
-            yield out([(None, None, None, number, *front_coded([p[0] for p in part]), *(c.tobytes() for c in columns))])
+            shared, sizes, rests = front_coded([p[0] for p in part])
+            rights, *orders = (c.tobytes() for c in columns)
+            yield out([(None, None, None, number, shared, sizes, _packed(rests), rights, *map(_packed, orders))])
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits, entries, found = repeated.value, {}, []
@@ -221,10 +231,11 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (r for batch in batches for r in batch.to_pylist())
     for _, runs in groupby(rows, lambda r: r["range"]):
         found = []
-        iterators = [
-            _run(r["shared"], r["sizes"], r["rests"], np.frombuffer(r["rights"], np.uint8), *(np.frombuffer(r[c], np.int64) for c in ("ids", "places", "positions")))
-            for r in runs
-        ]
+        iterators = []
+        for r in runs:
+            rests = _unpacked(r["rests"], int(np.frombuffer(r["sizes"], np.uint8).sum(dtype=np.int64)))
+            orders = (np.frombuffer(_unpacked(r[c], 8 * len(r["shared"])), np.int64) for c in ("ids", "places", "positions"))
+            iterators.append(_run(r["shared"], r["sizes"], rests, np.frombuffer(r["rights"], np.uint8), *orders))
         for _, group in groupby(merge_runs(iterators), lambda e: e[0][:GRAM]):
             group = list(group)
             if len(group) > 1:
