@@ -103,7 +103,7 @@ def glob_regex(pattern: str) -> str:
     """Regular expression for a file-name glob: ``*`` any run, ``?`` one character.
 
     ``[...]`` classes and ``{a,b}`` alternatives are also understood, as in
-    Hadoop path globs.
+    Spark's path globs.
     """
     out = []
     i = 0

@@ -89,7 +89,9 @@ def group_by_folio_chunks(tax: DataFrame, chunk_size: int = 100000) -> DataFrame
         F.col("tax_assessment_year").asc_nulls_first(),
         F.col("tax_paid").asc_nulls_first(),
     ]
-    ordered = tax.select("folio", "tax_assessment_year", "tax_paid").orderBy(*order).checkpoint(eager=True)
+    # The row's place comes last, so equal payments of one folio are spread as well.
+    rows = tax.select("folio", "tax_assessment_year", "tax_paid", F.monotonically_increasing_id().alias("_row"))
+    ordered = rows.orderBy(*order, "_row").checkpoint(eager=True)
     index = F.monotonically_increasing_id()
     tagged = ordered.select(
         "folio",

@@ -23,7 +23,7 @@ JOIN_TYPES = ("inner",)
 
 def check_join_type(join_type: str | None) -> str:
     """Normalise a join type named in any case; only ``inner`` exists."""
-    name = "inner" if join_type is None else str(join_type).strip().lower()
+    name = "inner" if join_type is None else str(join_type).lower()
     if name not in JOIN_TYPES:
         raise ValueError(f"unsupported join type {join_type!r}: only 'inner' is available")
     return name

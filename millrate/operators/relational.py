@@ -101,7 +101,7 @@ def union_count_audit(tax: DataFrame, first: int = 2014, second: int = 2015) ->
     """
     a, b = in_file_year(first), in_file_year(second)
     has_pid = F.col("pid").isNotNull()
-    counts = tax.agg(
+    counts = tax.where(a | b).agg(
         F.count(F.when(a & has_pid, 1)).alias("p1"),
         F.count(F.when(a, 1)).alias("r1"),
         F.count(F.when(b & has_pid, 1)).alias("p2"),

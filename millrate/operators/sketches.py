@@ -27,7 +27,8 @@ def approx_distinct_folios_by_year(tax: DataFrame, lg_k: int = HLL_LG_K) -> Data
     counted, and a year whose folios are all NULL estimates 0.
     """
     rows = tax.where(F.col("tax_assessment_year").isNotNull())
-    partial = rows.groupBy("tax_assessment_year", merge_spread()).agg(F.hll_sketch_agg("folio", lg_k).alias("s"))
+    folio = F.concat(F.lit("="), "folio")  # the sketch leaves out empty text
+    partial = rows.groupBy("tax_assessment_year", merge_spread()).agg(F.hll_sketch_agg(folio, lg_k).alias("s"))
     merged = partial.groupBy("tax_assessment_year").agg(F.hll_union_agg("s").alias("s"))
     return merged.select("tax_assessment_year", F.hll_sketch_estimate("s").cast("double").alias("distinct_folios"))
 

@@ -88,8 +88,9 @@ def salted_join(
 
     The hot keys and their bucket counts (a short list, see
     :func:`hot_key_buckets`) are found first.  Rows of ``big`` with a hot
-    key get a salt in ``[0, buckets)`` from a hash of the row, stable under
-    task retries; rows of ``small`` with a hot key are repeated once per
+    key get a salt in ``[0, buckets)`` from their place in the input, so equal
+    rows are spread too; a task that runs again reads the same rows in the same
+    places.  Rows of ``small`` with a hot key are repeated once per
     salt.  Other keys keep salt 0 and join as usual; with no key needing
     more than one bucket the join is a plain equi-join.  NULL keys never
     match.  The result has the key, then the columns of ``small``, then
@@ -102,7 +103,7 @@ def salted_join(
         return small.join(big, key).select(key, *small_cols, *big_cols)
     pairs = [x for k, n in buckets.items() for x in (F.lit(k), F.lit(n))]
     count = F.coalesce(F.element_at(F.create_map(*pairs), F.col(key)), F.lit(1))
-    salt = F.pmod(F.xxhash64(*big.columns), count.cast("long")).cast("int")
+    salt = F.pmod(F.monotonically_increasing_id(), count.cast("long")).cast("int")
     b = big.select(key, *big_cols, salt.alias("_salt"))
     s = small.select(key, *small_cols, F.explode(F.sequence(F.lit(0), count - 1)).alias("_salt"))
     return s.join(b, [key, "_salt"]).select(key, *small_cols, *big_cols)

@@ -7,13 +7,22 @@ warehouse query.  They agree on clean data and differ on empty fields,
 address (folio, street, postal code, NULL equal to NULL) with its number of
 rows and its total, the three are lined up with full outer joins, and the
 addresses where presence, row count or total differ are listed.
+
+The strict chain stops at a bad line.  Here it reads line by line instead, so
+a rejected line shows up as a difference.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrate import tables as tb
+from millrate.operators.joins import join_address_totals
+from millrate.plans.text_jobs import postal_report
+from millrate.sources import dialects
+from millrate.sources.files import select_files
+
 KEY = ["folio", "street_name", "postal_code"]
 ROUTES = ("strict", "lenient", "warehouse")
 
@@ -57,3 +66,30 @@ def reconcile(strict: DataFrame, lenient: DataFrame, warehouse: DataFrame, toler
         & _same_total("lenient_total", "warehouse_total", tolerance)
     )
     return filled.where(~agree)
+
+
+def compare_routes(tax_lines: DataFrame, address_lines: DataFrame, totals_lines: DataFrame) -> DataFrame:
+    """:func:`reconcile` over the same lines, with what earlier runs saved for the folio.
+
+    ``saved_rows`` and ``saved_total`` (the largest) give the folio's readable
+    saved totals.  They come from other periods, so they don't decide which
+    addresses are listed.
+    """
+    paid = dialects.payments_strict(tax_lines, fail=False).where("strict_ok")
+    totals = paid.groupBy("folio").agg(F.sum("tax_paid").alias("total_tax_paid"))
+    strict = dialects.address_strict(address_lines, fail=False).join(totals, "folio")
+    lenient = postal_report(tax_lines, address_lines)
+    warehouse = join_address_totals(
+        dialects.read_address(address_lines, dialects.WAREHOUSE, ","), dialects.read_tax(tax_lines, dialects.WAREHOUSE)
+    )
+    saved = dialects.totals_strict(totals_lines, strip_cr=True, fail=False).groupBy("folio").agg(
+        F.count("*").alias("saved_rows"), F.max("total_tax_paid").alias("saved_total")
+    )
+    return reconcile(strict, lenient, warehouse).join(saved, "folio", "left").fillna(0, ["saved_rows"])
+
+
+def route_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the three routes disagree over all roll lines and comma-delimited address files."""
+    addresses = select_files(tb.load(spark, tables_dir, tb.ADDRESS_LINES), "Address*.csv")
+    totals = tb.load(spark, tables_dir, tb.SAVED_TOTALS_LINES)
+    return compare_routes(tb.load(spark, tables_dir, tb.TAX_ROLL_LINES), addresses, totals)

@@ -17,10 +17,12 @@ from millrate.schemas import ROLL_COLUMNS
 from millrate.sources import dialects
 
 PARTITION = "file_year"
+#: Marks the row that stands for a delivered year, so that a year without rows is replaced too.
+MARK = "delivery_mark"
 
 
 def _with_year(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(PARTITION, F.substring("source_file", 1, 4))
+    return rows.withColumns({MARK: F.lit(False), PARTITION: F.substring("source_file", 1, 4)})
 
 
 def create_roll_table(roll: DataFrame, path: str) -> None:
@@ -37,6 +39,8 @@ def delivered_rows(lines: DataFrame) -> DataFrame:
 def reload_years(delivery_lines: DataFrame, path: str) -> None:
     """Replace the partitions of the delivered files' years with the delivered rows."""
     rows = _with_year(delivered_rows(delivery_lines))
+    years = delivery_lines.select(F.substring("file_name", 1, 4).alias(PARTITION)).distinct().withColumn(MARK, F.lit(True))
+    rows = rows.unionByName(years, allowMissingColumns=True)
     # No shuffle by year: one year's delivery may be a large share of the
     # data, so each task writes its own rows into the partitions they hit.
     (
@@ -48,4 +52,4 @@ def reload_years(delivery_lines: DataFrame, path: str) -> None:
 
 
 def read_roll_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*ROLL_COLUMNS)
+    return spark.read.parquet(path).where(~F.col(MARK)).select(*ROLL_COLUMNS)

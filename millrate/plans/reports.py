@@ -1,8 +1,9 @@
 """Reports over a tables folder: the typed roll and address tables.
 
 Each function takes a session and the folder holding the tables (see
-:mod:`millrate.tables`) and returns a DataFrame; nothing runs until an action
-is called on it.  Where a report can be stated exactly in SQL, the SQL sits
+:mod:`millrate.tables`) and returns a DataFrame.  Sorted reports checkpoint
+their rows at once, and payment joins first look for folios with very many
+rows; the others run when an action is called.  Where a report can be stated exactly in SQL, the SQL sits
 beside it as a constant named for what it computes, written for DuckDB over
 views named like the tables; the test suite compares the two.
 """

@@ -156,9 +156,11 @@ def payments_strict(lines: DataFrame, keep: Sequence[str] = (), fail: bool = Tru
     )
 
 
-def address_strict(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def address_strict(lines: DataFrame, keep: Sequence[str] = (), fail: bool = True) -> DataFrame:
     """Folio, street and postal code of each comma address line, failing on a short line.
 
+    Without ``fail``, short lines are left out instead.
+
     Trailing empty fields are dropped; fewer than three remaining fields
     (blank lines included) fail the read.  Values are verbatim, never NULL.
     """
@@ -166,7 +168,7 @@ def address_strict(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     split = staged.select(*keep, "_line", F.expr(strict_fields_sql("_line")).alias("_f"))
     bad = F.size("_f") < 3
     message = F.concat(F.lit("bad address line at "), _where_label(keep), F.lit(": "), F.col("_line"))
-    return split.where(_fail_on(bad, message)).select(
+    return split.where(_fail_on(bad, message) if fail else ~bad).select(
         *keep, *[F.get(F.col("_f"), i).alias(name) for i, name in enumerate(ADDRESS_COLUMNS)]
     )
 
@@ -176,9 +178,9 @@ TAB = "tab"
 
 
 def totals_strict(
-    lines: DataFrame, keep: Sequence[str] = (), strip_cr: bool = False, split_at: str = WHITESPACE
+    lines: DataFrame, keep: Sequence[str] = (), strip_cr: bool = False, split_at: str = WHITESPACE, fail: bool = True
 ) -> DataFrame:
-    """Saved totals: folio and total.
+    """Saved totals: folio and total.  Without ``fail``, bad lines are left out.
 
     By default a line is split at every single white-space character, as
     totals from other systems are read; ``split_at="tab"`` splits only at
@@ -199,7 +201,7 @@ def totals_strict(
     second = field_sql("_f", 1)
     bad = ~F.expr(is_jvm_double_sql(second))
     message = F.concat(F.lit("bad totals line at "), _where_label(keep), F.lit(": "), F.col("_line"))
-    return split.where(_fail_on(bad, message)).select(
+    return split.where(_fail_on(bad, message) if fail else ~bad).select(
         *keep, F.get(F.col("_f"), 0).alias("folio"), F.expr(jvm_double_sql(second)).alias("total_tax_paid")
     )
 

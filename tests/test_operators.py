@@ -152,7 +152,7 @@ def test_salted_join_equals_plain_join(spark):
     assert [r.folio for r in hot] == ["hot"]
     assert hot_key_buckets(big, "folio", 0.05, 40) == {"hot": 8}
     plan = plan_text(salted_join(big, small, "folio", share=0.05, rows_per_task=40))
-    assert "xxhash64" in plan and "_salt" in plan
+    assert "monotonically_increasing_id" in plan and "_salt" in plan
 
 
 def test_sketch_bounds_against_exact_counts(spark):
