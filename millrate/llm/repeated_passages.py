@@ -102,7 +102,7 @@ def front_coded(entries: list[bytes]) -> tuple[bytes, bytes, bytes]:
 
 
 def _packed(data: bytes) -> bytes:
-    return pa.compress(data, codec="zstd", asbytes=True)
+    return pa.Codec("zstd", compression_level=6).compress(data, asbytes=True)
 
 
 def _unpacked(data: bytes, size: int) -> bytes:
