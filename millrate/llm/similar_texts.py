@@ -12,7 +12,12 @@ tokens.
    links form first groups.
 2. Prefix tokens that occur in one group only are settled.  Of the others, rare
    ones are indexed singly and frequent ones in pairs.  Texts of different
-   groups that meet there, and can share k tokens, are verified too.
+   groups that meet there are verified too, unless their sizes, parity bits or
+   shared prefix tokens rule out a link.
+
+Each token flips one of a set's 512 parity bits, so two sets differ in at least
+as many tokens as bits.  The bits are compared where two texts meet: a pair that
+differs in too many is never stored.
 
 Every pair of similar texts meets in one of the two steps or is already in one
 group, so the groups are exact.  No list of a token's texts is ever gathered.
@@ -42,6 +47,8 @@ FREQUENT = 50
 #: Pairs to verify are sent to every task up to this number.
 MOST_SENT = 50_000
 _FACT, _SEED, _COUNT = 0, 1, 2
+#: Columns that hold a set's parity bits, 64 in each.
+BITS = [f"bits_{i}" for i in range(8)]
 _LONGS = ["kind", "a", "b", "c"]
 
 
@@ -56,6 +63,13 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[int,
             yield place, shingle_set(text.as_py(), width)
 
 
+def _parity(tokens: np.ndarray) -> np.ndarray:
+    """The set's parity bits: bit i is set if an odd number of tokens are i modulo their number."""
+    size = 64 * len(BITS)
+    odd = np.bincount((tokens % np.uint64(size)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _survey(width: int):
     """Facts and smallest tokens of every text, and counts of the tokens that repeat within a stretch of texts."""
 
@@ -96,13 +110,16 @@ def _survey(width: int):
 
 
 def _prefixes(width: int, percent: int, last: np.ndarray):
-    """Each set's prefix in the order that puts the tokens in ``last`` at the end."""
+    """Each set's size, parity bits and prefix in the order that puts the tokens in ``last`` at the end."""
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, lists, seen = [], [], set()
+        nodes, sizes, bits, lists, seen = [], [], [], [], set()
 
         def out() -> pa.RecordBatch:
-            return pa.record_batch({"node": pa.array(nodes, pa.int64()), "tokens": pa.array(lists, pa.list_(pa.int64()))})
+            longs = {"node": nodes, "n": sizes} | dict(zip(BITS, np.array(bits).T))
+            return pa.record_batch(
+                {c: pa.array(v, pa.int64()) for c, v in longs.items()} | {"tokens": pa.array(lists, pa.list_(pa.int64()))}
+            )
 
         for _, tokens in _sets(batches, width):
             node = _node(tokens)
@@ -114,10 +131,12 @@ def _prefixes(width: int, percent: int, last: np.ndarray):
             late = last[np.minimum(np.searchsorted(last, tokens), len(last) - 1)] == tokens if len(last) else np.zeros(len(tokens), bool)
             keep = len(tokens) - (percent * len(tokens) + 99) // 100 + SHARED
             nodes.append(node)
+            sizes.append(len(tokens))
+            bits.append(_parity(tokens))
             lists.append(np.concatenate([tokens[~late], tokens[late]])[:keep].view(np.int64))
             if len(nodes) >= 2000:
                 yield out()
-                nodes, lists = [], []
+                nodes, sizes, bits, lists = [], [], [], []
         if nodes:
             yield out()
 
@@ -157,11 +176,18 @@ def _verified(spark: SparkSession, pairs: DataFrame, texts: DataFrame, facts: Da
     return written(spark, pairs.select("a", "b", "text_a", "text_b").mapInArrow(_similar(width, percent), "a long, b long"), "links")
 
 
-def _across(keyed: DataFrame) -> DataFrame:
-    """Pairs of nodes (a, b) that share a key but no label, with the number of keys they share."""
-    a = keyed.select("key", F.col("node").alias("a"), F.col("label").alias("label_a"))
-    b = keyed.select("key", F.col("node").alias("b"), F.col("label").alias("label_b"))
-    return a.join(b, "key").where("label_a < label_b").groupBy("a", "b").agg(F.count("*").alias("shared"))
+def _across(keyed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes (a, b) that share a key but no label and may be similar, with the number of keys they share.
+
+    ``sets`` gives each node's size ``n`` and parity bits.
+    """
+    rows = keyed.select("key", "node", "label").join(sets, "node")
+    a, b = (rows.select("key", *(F.col(c).alias(f"{c}_{x}") for c in rows.columns if c != "key")) for x in "ab")
+    different = " + ".join(f"bit_count({c}_a ^ {c}_b)" for c in BITS)
+    may_link = f"""label_a < label_b AND 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)
+        AND {100 + percent} * ({different}) <= {100 - percent} * (n_a + n_b)"""
+    met = a.join(b, "key").where(may_link)
+    return met.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "n_a", "n_b").agg(F.count("*").alias("shared"))
 
 
 def _unsettled(spark: SparkSession, keyed: DataFrame) -> DataFrame:
@@ -184,18 +210,19 @@ def _groups(spark: SparkSession, docs: DataFrame, doc_id: str, text: str, width:
     counted = survey.where(f"kind = {_COUNT}").groupBy("a").agg(F.sum("b").alias("n"))
     frequent = counted.where(f"n > {FREQUENT}").orderBy(F.desc("n"), "a").limit(MOST_ORDERED).collect()
     last = np.sort(np.array([r["a"] for r in frequent], np.int64).view(np.uint64))
-    prefixes = written(spark, texts.mapInArrow(_prefixes(width, percent, last), "node long, tokens array<long>"), "prefixes")
+    longs = ", ".join(f"{c} long" for c in BITS)
+    prefixes = written(spark, texts.mapInArrow(_prefixes(width, percent, last), f"node long, n long, {longs}, tokens array<long>"), "prefixes")
+    sets = prefixes.select("node", "n", *BITS).dropDuplicates(["node"])
     keyed = prefixes.join(first, "node", "left").select(
         "node", F.coalesce("label", "node").alias("label"), F.explode("tokens").alias("key")
     )
     unsettled = _unsettled(spark, keyed)
     often = unsettled.where(f"n > {FREQUENT}").groupBy("node", "label").agg(F.sort_array(F.collect_set("key")).alias("keys"))
     often = written(spark, often, "frequent-tokens")
-    pairs = _across(unsettled.where(f"n <= {FREQUENT}"))
+    pairs = _across(unsettled.where(f"n <= {FREQUENT}"), sets, percent)
     for x in "ab":
-        sizes = facts.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}")).distinct()
         more = often.select(F.col("node").alias(x), F.size("keys").alias(f"more_{x}"))
-        pairs = pairs.join(sizes, x).join(more, x, "left")
+        pairs = pairs.join(more, x, "left")
     needed = F.least(F.lit(SHARED), F.ceil(F.greatest("n_a", "n_b") * percent / 100))
     possible = F.col("shared") + F.least(F.coalesce("more_a", F.lit(0)), F.coalesce("more_b", F.lit(0)))
     pairs = pairs.where(possible >= needed).select("a", "b")
@@ -205,7 +232,8 @@ def _groups(spark: SparkSession, docs: DataFrame, doc_id: str, text: str, width:
         "node", "label", "slice(keys, 1, size(keys) - int(needed) + 2) AS keys"
     )
     two = F.expr("flatten(transform(keys, (x, i) -> transform(slice(keys, i + 2, size(keys)), y -> xxhash64(x, y))))")
-    pairs = pairs.union(_across(_unsettled(spark, first_keys.select("node", "label", F.explode(two).alias("key")))).select("a", "b"))
+    met = _unsettled(spark, first_keys.select("node", "label", F.explode(two).alias("key")))
+    pairs = pairs.union(_across(met, sets, percent).select("a", "b"))
     links = links.union(_verified(spark, pairs, texts, facts, width, percent))
 
     labels = components(spark, links)
