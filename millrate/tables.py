@@ -2,7 +2,8 @@
 
 A *tables folder* holds one Parquet data set per table, named
 ``<table>.parquet``: ``tax_roll``, ``tax_roll_lines``, ``property_address``,
-``address_lines`` and ``saved_totals_lines``.
+``address_lines``, ``saved_totals_lines``, ``ledger_run_files`` and
+``ledger_run_totals``.
 """
 
 from __future__ import annotations
@@ -14,6 +15,8 @@ TAX_ROLL_LINES = "tax_roll_lines"
 PROPERTY_ADDRESS = "property_address"
 ADDRESS_LINES = "address_lines"
 SAVED_TOTALS_LINES = "saved_totals_lines"
+LEDGER_RUN_FILES = "ledger_run_files"
+LEDGER_RUN_TOTALS = "ledger_run_totals"
 
 
 def table_path(tables_dir: str, name: str) -> str:
