@@ -40,7 +40,9 @@ _QUOTES = frozenset("\"“”„«»‘’")
 #: Words by which a text reports what others say.
 REPORTING = frozenset("said says wrote called quote quoted quotes word term dit mot sagte wort dijo palabra".split())
 N_FEATURES = 6
-MOST_KNOWN = 200_000
+MOST_KNOWN = 50_000
+#: Terms of one half and label that a task counts before it passes the counts on.
+MOST_COUNTED = 100_000
 
 
 class Term(NamedTuple):
@@ -184,18 +186,30 @@ def _rows(texts: pa.Array, terms: list[Term]) -> np.ndarray:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of each half and label each word and word beginning (marked ``*``) occurs."""
+    """In how many texts of each half and label each word and word beginning (marked ``*``) occurs.
+
+    A term may come several times, with counts to be added up: they are passed
+    on before a task holds many.
+    """
     counts = defaultdict(Counter)
+
+    def passed_on() -> Iterator[pa.RecordBatch]:
+        terms = list(set().union(*counts.values()))
+        for at in range(0, len(terms), 10_000):
+            part = terms[at : at + 10_000]
+            groups = {f"n{half}{toxic}": [counts[half, toxic][t] for t in part] for half in (0, 1) for toxic in (0, 1)}
+            yield pa.record_batch({"term": part, **groups})
+        counts.clear()
+
     for batch in batches:
-        for text, toxic, half in zip(*(batch[c].to_pylist() for c in ("text", "toxic", "half"))):
-            words = {w for w in _WORD.findall(text.lower()) if len(w) >= STEM_LENGTHS[0]}
-            counts[half, toxic].update(words)
-            counts[half, toxic].update({w[:n] + "*" for w in words for n in STEM_LENGTHS if len(w) > n})
-    terms = list(set().union(*counts.values()))
-    for at in range(0, len(terms), 10_000):
-        part = terms[at : at + 10_000]
-        groups = {f"n{half}{toxic}": [counts[half, toxic][t] for t in part] for half in (0, 1) for toxic in (0, 1)}
-        yield pa.record_batch({"term": part, **groups})
+        for text, toxic, half in zip(*(batch[c] for c in ("text", "toxic", "half"))):
+            words = {w for w in _WORD.findall(text.as_py().lower()) if len(w) >= STEM_LENGTHS[0]}
+            held = counts[half.as_py(), toxic.as_py()]
+            held.update(words)
+            held.update({w[:n] + "*" for w in words for n in STEM_LENGTHS if len(w) > n})
+            if len(held) > MOST_COUNTED:
+                yield from passed_on()
+    yield from passed_on()
 
 
 def _learn_terms(counted: DataFrame, totals: dict, halves: tuple[int, ...]) -> list[Term]:
