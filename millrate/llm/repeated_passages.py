@@ -10,6 +10,10 @@ no known prefix is compared again.
 
 Entries that agree in their first ``GRAM`` bytes are then compared at every
 offset that a repeated string can have, which gives exact ends.
+
+A string of ``GRAM`` bytes that occurs very often has too many entries for one
+task.  Its surroundings are compared in small parts where they are read, and
+the first holder of each string in a part goes on to be compared by digest.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrate.llm.rows import ROW, placed, written
@@ -33,6 +37,9 @@ _REACH = LENGTH - GRAM
 #: Size of the filter of repeated strings that goes to every task; a full one lets all through.
 FILTER_BITS = 1 << 27
 _BUCKET = 1 << 15
+#: A string that occurs more often is compared in parts; results are the same for any value.
+CROWD = 20_000
+_CROWD_ENTRIES = 5000
 _RUN_ENTRIES = 150_000
 _RANGE_TEXTS = 4000
 _BYTE = np.random.default_rng(11).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -69,7 +76,7 @@ def _bytes(text: pa.Scalar) -> np.ndarray:
 def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def out(parts: list) -> pa.RecordBatch:
         grams, counts = np.unique(np.concatenate(parts), return_counts=True)
-        return pa.record_batch({"gram": pa.array(grams.view(np.int64)), "n": pa.array(np.minimum(counts, 2))})
+        return pa.record_batch({"gram": pa.array(grams.view(np.int64)), "n": pa.array(counts.astype(np.int64))})
 
     parts, held = [], 0
     for batch in batches:
@@ -83,15 +90,20 @@ def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield out(parts)
 
 
-def _repeated(spark: SparkSession, texts: DataFrame):
-    """A filter of fixed size that holds the string hashes that occur more than once."""
+def _repeated(spark: SparkSession, texts: DataFrame, crowd: int):
+    """Filters of fixed size: string hashes that occur more than once, and more than ``crowd`` times."""
     grams = texts.mapInArrow(_grams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).where("n > 1")
-    bits = grams.select(F.pmod("gram", F.lit(FILTER_BITS)).alias("bit"))
-    maps = bits.groupBy(F.expr(f"bit div {_BUCKET}").alias("bucket")).agg(F.expr(f"bitmap_construct_agg(bit % {_BUCKET})").alias("bits"))
-    whole = np.zeros(FILTER_BITS // 8, np.uint8)
+    bits = grams.select("n", F.pmod("gram", F.lit(FILTER_BITS)).alias("bit"))
+    bitmap = f"bitmap_construct_agg(bit % {_BUCKET})"
+    maps = bits.groupBy(F.expr(f"bit div {_BUCKET}").alias("bucket")).agg(
+        F.expr(bitmap).alias("repeated"), F.expr(f"{bitmap} filter (where n > {crowd})").alias("crowded")
+    )
+    filters = np.zeros((2, FILTER_BITS // 8), np.uint8)
     for r in maps.toLocalIterator():
-        whole[r["bucket"] * _BUCKET // 8 : (r["bucket"] + 1) * _BUCKET // 8] = np.frombuffer(r["bits"], np.uint8)
-    return spark.sparkContext.broadcast(whole)
+        stretch = slice(r["bucket"] * _BUCKET // 8, (r["bucket"] + 1) * _BUCKET // 8)
+        filters[0, stretch] = np.frombuffer(r["repeated"], np.uint8)
+        filters[1, stretch] = np.frombuffer(r["crowded"], np.uint8)
+    return spark.sparkContext.broadcast(filters)
 
 
 def front_coded(entries: list[bytes]) -> tuple[bytes, bytes, bytes]:
@@ -158,13 +170,17 @@ def merge_runs(runs: list[Iterator[tuple]]) -> Iterator[tuple[bytes, tuple]]:
 
 
 _FOUND = f"{ROW} long, begin long, end long"
+_OPEN = "doc_id long, digest binary"
 _RUN = "range int, shared binary, sizes binary, rests binary, rights binary, ids binary, places binary, positions binary"
 
 
 def _sorted_runs(repeated, ranges: int):
-    """Front-coded runs, and at once the stretches whose whole surroundings occurred earlier in the same run."""
-    names = [x.split()[0] for x in f"{_FOUND}, {_RUN}".split(", ")]
-    kinds = [pa.int64()] * 3 + [pa.int32()] + [pa.binary()] * 7
+    """Front-coded runs, and at once the stretches that are known to have occurred earlier.
+
+    Rows with a digest are strings around crowded ones whose earlier holders may be in other parts.
+    """
+    names = [x.split()[0] for x in f"{_FOUND}, {_OPEN}, {_RUN}".split(", ")]
+    kinds = [pa.int64()] * 4 + [pa.binary(), pa.int32()] + [pa.binary()] * 7
 
     def out(rows: list[tuple]) -> pa.RecordBatch:
         return pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
@@ -178,25 +194,44 @@ def _sorted_runs(repeated, ranges: int):
             columns = [np.array([p[1] for p in part], np.uint8), *(np.array([p[2][i] for p in part], np.int64) for i in range(3))]
             shared, sizes, rests = front_coded([p[0] for p in part])
             rights, *orders = (c.tobytes() for c in columns)
-            yield out([(None, None, None, number, shared, sizes, _packed(rests), rights, *map(_packed, orders))])
+            yield out([(*[None] * 5, number, shared, sizes, _packed(rests), rights, *map(_packed, orders))])
+
+    def compare(entries: dict) -> Iterator[pa.RecordBatch]:
+        parts: dict[bytes, list] = {}
+        for (right, left), order in entries.items():
+            parts.setdefault(right[:GRAM], []).append((right + left[::-1], (len(right), *order)))
+        for part in parts.values():
+            first, repeats = _compared(part)
+            rows = [(*r, *[None] * 10) for r in repeats]
+            for (offset, text), (doc_id, place, i) in first.items():
+                digest = hashlib.blake2b(text, digest_size=16).digest()
+                rows.append((place, i - offset, i - offset + LENGTH, doc_id, digest, *[None] * 8))
+            if rows:
+                yield out(rows)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, entries, found = repeated.value, {}, []
+        (bits, crowded), entries, crowd, found = repeated.value, {}, {}, []
         for batch in batches:
             for place, doc_id, text in zip(batch[ROW].to_pylist(), batch["doc_id"].to_pylist(), batch["text"]):
                 data = _bytes(text)
                 raw = data.tobytes()
                 at, grams = sampled(data)
                 bit = (grams.view(np.int64) % FILTER_BITS).astype(np.int64)
-                for i in at[(bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1].tolist():
+                byte, shift = bit >> 3, (bit & 7).astype(np.uint8)
+                known = (bits[byte] >> shift) & 1 == 1
+                for i, many in zip(at[known].tolist(), ((crowded[byte] >> shift) & 1)[known].tolist()):
                     key = raw[i : i + LENGTH], raw[max(0, i - _REACH) : i]
                     order = (doc_id, place, i)
-                    other = entries.get(key)
+                    kept = crowd if many else entries
+                    other = kept.get(key)
                     if other is None or order < other:
-                        entries[key] = order
+                        kept[key] = order
                     if other is not None and len(key[0]) + len(key[1]) >= LENGTH:
                         _, where, j = max(order, other)
-                        found.append((where, j - len(key[1]), j + len(key[0]), *[None] * 8))
+                        found.append((where, j - len(key[1]), j + len(key[0]), *[None] * 10))
+                    if len(crowd) >= _CROWD_ENTRIES:
+                        yield from compare(crowd)
+                        crowd = {}
                 if len(entries) >= _RUN_ENTRIES:
                     yield from flush(entries)
                     entries = {}
@@ -204,27 +239,31 @@ def _sorted_runs(repeated, ranges: int):
                     yield out(found)
                     found = []
         yield from flush(entries)
+        yield from compare(crowd)
         if found:
             yield out(found)
 
     return build
 
 
-def _repeats_in(group: list[tuple[bytes, tuple]]) -> Iterator[tuple[int, int, int]]:
-    """For entries around one sampled string: the stretch of each that occurred earlier."""
+def _compared(group: list[tuple[bytes, tuple]]) -> tuple[dict, list[tuple[int, int, int]]]:
+    """For entries around one sampled string: the first holder of each (offset, string), and the
+    stretch of each entry that occurred earlier."""
     first: dict[tuple[int, bytes], tuple] = {}
     rows = []
-    for entry, (right, *order) in group:
-        text, left = entry[right:][::-1] + entry[:right], len(entry) - right
+    for entry, (right, *place) in group:
+        text, left, order = entry[right:][::-1] + entry[:right], len(entry) - right, tuple(place)
         windows = [(left - b, text[b : b + LENGTH]) for b in range(len(text) - LENGTH + 1)]
-        rows.append((tuple(order), left, windows))
+        rows.append((order, windows))
         for window in windows:
-            if window not in first or tuple(order) < first[window]:
-                first[window] = tuple(order)
-    for order, left, windows in rows:
+            if window not in first or order < first[window]:
+                first[window] = order
+    repeats = []
+    for order, windows in rows:
         seen = [offset for offset, text in windows if first[offset, text] < order]
         if seen:
-            yield order[1], order[2] - max(seen), order[2] - min(seen) + LENGTH
+            repeats.append((order[1], order[2] - max(seen), order[2] - min(seen) + LENGTH))
+    return first, repeats
 
 
 def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -239,7 +278,7 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, group in groupby(merge_runs(iterators), lambda e: e[0][:GRAM]):
             group = list(group)
             if len(group) > 1:
-                found.extend(_repeats_in(group))
+                found.extend(_compared(group)[1])
         if found:
             yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*found)], names=[ROW, "begin", "end"])
 
@@ -263,7 +302,9 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
 
-def without_repeats(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def without_repeats(
+    spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id", text: str = "text", crowd: int = CROWD
+) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans, kept_sha256 and kept_text for each row.
 
     Removes every byte of a 100-byte string that also starts earlier: in a row
@@ -275,10 +316,15 @@ def without_repeats(spark: SparkSession, docs: DataFrame, doc_id: str = "doc_id"
     texts = placed(docs, doc_id=number, text=F.col(f"`{text}`"))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranges = max(partitions, docs.count() // _RANGE_TEXTS)
-    runs = written(spark, texts.mapInArrow(_sorted_runs(_repeated(spark, texts), ranges), f"{_FOUND}, {_RUN}"), "suffix-runs")
+    build = _sorted_runs(_repeated(spark, texts, crowd), ranges)
+    runs = written(spark, texts.mapInArrow(build, f"{_FOUND}, {_OPEN}, {_RUN}"), "suffix-runs")
     exchanged = runs.where("range is not null").select(*(c.split()[0] for c in _RUN.split(", "))).repartition(partitions, "range")
     found = exchanged.sortWithinPartitions("range").mapInArrow(_merged, _FOUND)
-    found = found.union(runs.where("range is null").select(ROW, "begin", "end"))
+    found = found.union(runs.where("range is null and digest is null").select(ROW, "begin", "end"))
+    holder = F.struct("doc_id", ROW, "begin")
+    held = runs.where("digest is not null").select("digest", "end", holder.alias("holder"))
+    later = held.withColumn("first", F.min("holder").over(Window.partitionBy("digest"))).where("holder > first")
+    found = found.union(later.select(f"holder.{ROW}", "holder.begin", "end"))
     spans = found.groupBy(ROW).agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("spans"))
     original = placed(docs, doc_id=F.col(f"`{doc_id}`").cast("long"), text=F.col(f"`{text}`"))
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"

@@ -44,7 +44,8 @@ def test_removed_repeats_of_built_texts(spark):
     rows = list(enumerate(docs))
     table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     table = spark.createDataFrame(table.collect(), table.schema)
-    assert sorted(tuple(r)[:5] for r in without_repeats(spark, table).collect()) == _expected(rows)
+    for crowd in (2, 12, 20_000):
+        assert sorted(tuple(r)[:5] for r in without_repeats(spark, table, crowd=crowd).collect()) == _expected(rows)
     assert without_repeats(spark, table.limit(0)).count() == 0
 
 
