@@ -1,8 +1,9 @@
 """Find passages that occurred before, by sorting suffixes at sampled positions.
 
 A string of ``LENGTH`` bytes always samples the same of its positions: the
-``GRAM``-byte strings with the least hash in it.  Only those whose string
-repeats somewhere are sorted, with the bytes around them.  Each task sorts its
+first ``GRAM``-byte string with the least hash in it.  Only positions whose
+string repeats somewhere are sorted, with the bytes of all the strings that
+sample them.  Each task sorts its
 own, writes them front-coded (shared prefix length and the rest), and sends
 them to the range of their first bytes.  There a loser tree merges the runs.
 It remembers how far each run's next entry agrees with the last one taken, so
@@ -55,10 +56,15 @@ def _slide(x: np.ndarray, width: int, pick) -> np.ndarray:
     return pick(x[: len(x) - (width - have)], x[width - have :]) if have < width else x
 
 
-def sampled(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sampled positions of a text's bytes and the hashes of the ``GRAM`` bytes from there."""
+def sampled(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Sampled positions of a text's bytes, the hashes of the ``GRAM`` bytes from there, and where the
+    strings that sample each position begin and end.
+
+    Each ``LENGTH``-byte string samples one position: the first of those with the least hash in it.
+    """
     if len(data) < LENGTH:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
+        none = np.empty(0, np.int64)
+        return none, np.empty(0, np.uint64), none, none
     hashes, have = _BYTE[data], 1
     for factor in _FACTORS:
         hashes = (hashes[:-have] * factor) ^ (hashes[have:] + (hashes[have:] >> np.uint64(29)))
@@ -66,7 +72,14 @@ def sampled(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     least = _slide(hashes, _REACH + 1, np.minimum)
     padded = np.concatenate([np.zeros(_REACH, np.uint64), least, np.zeros(_REACH, np.uint64)])
     at = np.flatnonzero(_slide(padded, _REACH + 1, np.maximum) == hashes)
-    return at, hashes[at]
+    hashes = hashes[at]
+    # A string that holds two sampled positions belongs to the smaller hash, or to the first of equal ones.
+    begin, last = np.maximum(at - _REACH, 0), np.minimum(at, len(data) - LENGTH)
+    earlier = hashes[:-1] <= hashes[1:]
+    begin[1:] = np.where(earlier, np.maximum(begin[1:], at[:-1] + 1), begin[1:])
+    last[:-1] = np.where(earlier, last[:-1], np.minimum(last[:-1], at[1:] - _REACH - 1))
+    own = begin <= last
+    return at[own], hashes[own], begin[own], last[own] + LENGTH
 
 
 def _bytes(text: pa.Scalar) -> np.ndarray:
@@ -215,18 +228,19 @@ def _sorted_runs(repeated, ranges: int):
             for place, doc_id, text in zip(batch[ROW].to_pylist(), batch["doc_id"].to_pylist(), batch["text"]):
                 data = _bytes(text)
                 raw = data.tobytes()
-                at, grams = sampled(data)
+                at, grams, begins, ends = sampled(data)
                 bit = (grams.view(np.int64) % FILTER_BITS).astype(np.int64)
                 byte, shift = bit >> 3, (bit & 7).astype(np.uint8)
                 known = (bits[byte] >> shift) & 1 == 1
-                for i, many in zip(at[known].tolist(), ((crowded[byte] >> shift) & 1)[known].tolist()):
-                    key = raw[i : i + LENGTH], raw[max(0, i - _REACH) : i]
+                many = (crowded[byte] >> shift) & 1
+                for i, begin, end, often in zip(*(x[known].tolist() for x in (at, begins, ends, many))):
+                    key = raw[i:end], raw[begin:i]
                     order = (doc_id, place, i)
-                    kept = crowd if many else entries
+                    kept = crowd if often else entries
                     other = kept.get(key)
                     if other is None or order < other:
                         kept[key] = order
-                    if other is not None and len(key[0]) + len(key[1]) >= LENGTH:
+                    if other is not None:
                         _, where, j = max(order, other)
                         found.append((where, j - len(key[1]), j + len(key[0]), *[None] * 10))
                     if len(crowd) >= _CROWD_ENTRIES:
