@@ -127,7 +127,7 @@ def front_coded(entries: list[bytes]) -> tuple[bytes, bytes, bytes]:
 
 
 def _packed(data: bytes) -> bytes:
-    return pa.Codec("zstd", compression_level=6).compress(data, asbytes=True)
+    return pa.Codec("zstd", compression_level=3).compress(data, asbytes=True)
 
 
 def _unpacked(data: bytes, size: int) -> bytes:
@@ -264,19 +264,13 @@ def _compared(group: list[tuple[bytes, tuple]]) -> tuple[dict, list[tuple[int, i
     """For entries around one sampled string: the first holder of each (offset, string), and the
     stretch of each entry that occurred earlier."""
     first: dict[tuple[int, bytes], tuple] = {}
-    rows = []
-    for entry, (right, *place) in group:
-        text, left, order = entry[right:][::-1] + entry[:right], len(entry) - right, tuple(place)
-        windows = [(left - b, text[b : b + LENGTH]) for b in range(len(text) - LENGTH + 1)]
-        rows.append((order, windows))
-        for window in windows:
-            if window not in first or order < first[window]:
-                first[window] = order
     repeats = []
-    for order, windows in rows:
-        seen = [offset for offset, text in windows if first[offset, text] < order]
+    for entry, (right, *place) in sorted(group, key=lambda e: e[1][1:]):
+        text, left, order = entry[right:][::-1] + entry[:right], len(entry) - right, tuple(place)
+        offsets = range(left, left - (len(text) - LENGTH + 1), -1)
+        seen = [o for o in offsets if first.setdefault((o, text[left - o : left - o + LENGTH]), order) is not order]
         if seen:
-            repeats.append((order[1], order[2] - max(seen), order[2] - min(seen) + LENGTH))
+            repeats.append((order[1], order[2] - seen[0], order[2] - seen[-1] + LENGTH))
     return first, repeats
 
 
