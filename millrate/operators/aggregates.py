@@ -7,7 +7,7 @@ partial row per task, not a hot task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrate.operators.ordering import top_k_with_position
@@ -16,6 +16,20 @@ from millrate.session import shared_dir
 _ROW_INDEX_MASK = (1 << 33) - 1  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
+def repeatable_sum(amount: str) -> Column:
+    """The sum of a double column, the same in whatever order the rows arrive.
+
+    Amounts are added as decimals and the result becomes a double once.  An
+    amount of 1e22 or more, or with more than six decimals, is added as a
+    double instead, so several of those may differ in the last digit.
+    """
+    exact = F.col(amount).try_cast("decimal(28,6)")
+    fits = F.coalesce(exact.cast("double") == F.col(amount), F.lit(False))
+    fitting = F.sum(F.when(fits, exact)).cast("double")
+    others = F.sum(F.when(~fits, F.col(amount)))
+    return F.coalesce(fitting + others, fitting, others)
+
+
 def total_by_folio(tax: DataFrame) -> DataFrame:
     """Total of the non-NULL amounts per folio over all years.
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import glob
 import os
+import random
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import PySparkException
 
-from millrate.plans import postal_report_job, statement_job, text_jobs, totals_job, warehouse_job
+from millrate.plans import line_reports, postal_report_job, statement_job, text_jobs, totals_job, warehouse_job
 from millrate.sinks import text
 from tests.conftest import write_text
 
@@ -174,3 +176,28 @@ def test_write_statement_bytes_order_and_nulls(spark, scratch):
     bad = spark.createDataFrame([("007", "ELM\tST", "V1", 1.0)], "folio string, street_name string, postal_code string, total_tax_paid double")
     with pytest.raises(PySparkException):
         text.write_statement(bad, f"{scratch}/bad")
+
+
+def test_totals_text_does_not_depend_on_line_order(spark, scratch):
+    rng = random.Random(3)
+    amounts = [0.1, 0.2, 0.3, 1e21, 1e15, -1e15, 12345678.91, 4.35, -0.07] * 40
+    # Roll lines made up for the test.
+    lines = [f"000-000-001,LAND,{n % 2:012d},0,RM-4,Multi,LMP1,1,2011,{paid!r}" for n, paid in enumerate(amounts)]
+    expected = {f"{n:012d}": float(sum(Decimal(repr(a)) for a in amounts[n::2])) for n in (0, 1)}
+    for run, files in enumerate((1, 3, 7)):
+        rng.shuffle(lines)
+        for part in range(files):
+            write_text(f"{scratch}/in-{run}", f"2011-{part:02d}.csv", "\n".join(lines[part::files]))
+        text_jobs.run_totals_job(spark, f"{scratch}/in-{run}", f"{scratch}/out-{run}")
+        written = _part_lines(f"{scratch}/out-{run}")
+        assert written == _part_lines(f"{scratch}/out-0")
+        assert {k: float(v) for k, v in (line.split("\t") for line in written)} == expected
+
+
+def test_strict_payments_of_clean_files_of_the_roll(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    lines = spark.read.parquet(f"{tables}/tax_roll_lines.parquet").where("file_name like '200%.csv'").collect()
+    fields = [r.line.removesuffix("\r").split(",") for r in lines]
+    found = line_reports.validated_payments(spark, tables, "200*.csv").select("folio", "tax_paid").collect()
+    assert lines
+    assert sorted(map(tuple, found)) == sorted((f[2], float(f[9])) for f in fields)
