@@ -37,6 +37,7 @@ from millrate.sources import dialects
 
 BATCH = "batch"
 _LINE_KEY = ["file_name", "byte_offset"]
+INGEST_FILES = 1000
 # The ingested table: file name (its partition column, kept as text even when
 # a name looks like a number), offset, then the ten typed roll columns.
 INGESTED_SCHEMA = T.StructType(
@@ -91,7 +92,7 @@ def start_ingest(
     landing: str,
     target: str,
     checkpoint: str,
-    files_per_batch: int | None = None,
+    files_per_batch: int = INGEST_FILES,
     available_now: bool = True,
     interval: str | None = None,
 ) -> StreamingQuery:
@@ -99,6 +100,8 @@ def start_ingest(
 
     The table is partitioned by file name; lines already present (same file
     and offset) are never appended again.
+    A batch takes at most ``files_per_batch`` landing files, which bounds the
+    list of file names that picks the partitions to check.
     """
     stream = line_stream(spark, landing, files_per_batch)
     return _start(stream.writeStream.foreachBatch(_append_new_lines(target)), checkpoint, available_now, interval)
