@@ -35,8 +35,12 @@ LEAST_TEXTS = 5
 LEAST_LOG_ODDS = 1.5
 FUZZY_LENGTH = 5
 CONTEXT_WORDS = 4
-_WORD = re.compile(r"[^\W_]+|[\"“”„«»‘’]")
+#: Words and quote marks; within a word, U+2019 is an apostrophe.
+_WORD = re.compile(r"[^\W_]+|[\"“”„«»‘]|’(?:(?<![^\W_]’)|(?![^\W_]))")
 _QUOTES = frozenset("\"“”„«»‘’")
+#: Marks where a quotation may begin or end, by the characters beside them.  U+2019 begins none: it may stand for left-out letters.
+_OPENING = re.compile(r"(?<!\w)[\"“”„«»‘](?=\S)|(?<!\S)[\"“”„«»‘]")
+_CLOSING = re.compile(r"(?<=\S)[\"“”«»’](?!\w)|[\"“”«»’](?!\S)")
 #: Words by which a text reports what others say.
 REPORTING = frozenset("said says wrote called quote quoted quotes word term dit mot sagte wort dijo palabra".split())
 N_FEATURES = 6
@@ -126,9 +130,24 @@ class SpellingAutomaton:
         return hit
 
 
+def _quoted(text: str) -> set[int]:
+    """Which words of ``text`` have both marks of a quotation near them, so that a stray mark quotes nothing."""
+    quoted, opened = set(), {}
+    for at, found in enumerate(_WORD.finditer(text)):
+        if found[0] in _QUOTES:
+            single = found[0] in "‘’"
+            if single in opened and _CLOSING.match(text, found.start()):
+                begin = opened.pop(single)
+                quoted.update(range(max(begin + 1, at - CONTEXT_WORDS), min(at, begin + CONTEXT_WORDS + 1)))
+            elif _OPENING.match(text, found.start()):
+                opened[single] = at
+    return quoted
+
+
 def features(text: str | None, automaton: SpellingAutomaton, known: dict) -> list[float]:
     """Sums over the hits of a text, 0 without any; ``known`` remembers words between texts."""
-    words = _WORD.findall((text or "").lower())
+    text = (text or "").lower()
+    words = _WORD.findall(text)
     matches = {}
     for word in set(words):
         if word not in known:
@@ -139,15 +158,13 @@ def features(text: str | None, automaton: SpellingAutomaton, known: dict) -> lis
             matches[word] = known[word]
     sums = [0.0] * N_FEATURES
     if matches:
-        marks = 0
+        within = set() if _QUOTES.isdisjoint(words) else _quoted(text)
         plain = set()
         for at, word in enumerate(words):
-            if word in _QUOTES:
-                marks += 1
-            elif word in matches:
+            if word in matches:
                 weight, exact = matches[word]
                 window = words[max(0, at - CONTEXT_WORDS) : at + CONTEXT_WORDS + 1]
-                quoted = marks % 2 == 1 or not REPORTING.isdisjoint(window)
+                quoted = at in within or not REPORTING.isdisjoint(window)
                 sums[2 * quoted + (not exact)] += weight
                 if exact and not quoted:
                     plain.add(word)

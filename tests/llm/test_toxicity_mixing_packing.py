@@ -46,6 +46,26 @@ def test_prefix_terms_and_quotation():
     assert features(None, automaton, {}) == features("", automaton, {}) == [0.0] * len(plain)
 
 
+def test_apostrophes_and_stray_marks_quote_nothing():
+    automaton = SpellingAutomaton([Term("idiot", False, 3.0)])
+    # Invented abuse.
+    assert features("you’re a worthless idiot", automaton, {}) == features("you're a worthless idiot", automaton, {})
+    for text in (
+        "you’re a worthless idiot",
+        "’cause you’re nothin’ but an idiot",
+        'a 5" screen, you idiot',
+        '"go away, you idiot',
+        'get out!" you idiot, "she left"',
+        '"yes" you idiot "no"',
+        '"go away now and never come back here you idiot or else i will come and find you"',
+    ):
+        got = features(text, automaton, {})
+        assert got[0] and not got[2], text
+    for text in ("the “idiot” again", "ce « idiot » la", "der „idiot“ da", "a ‘real idiot’ again", "don’t use “idiot” here", 'a 5" "idiot" sign'):
+        got = features(text, automaton, {})
+        assert got[2] and not got[0], text
+
+
 def test_held_out_toxicity(spark, data_root):
     tables = f"{data_root}/sf0.1"
     got = queries.toxicity_scores(spark, tables)
