@@ -14,12 +14,15 @@ tokens.
    ones are indexed singly and frequent ones in pairs.  Texts of different
    groups that meet there are verified too, unless their sizes, parity bits or
    shared prefix tokens rule out a link.
+3. At 50 percent or less, one shared token can link two very small sets.  For
+   each frequent token, the smallest of these sets is compared with the others:
+   two sets that the token alone links are both linked to the smallest.
 
 Each token flips one of a set's 512 parity bits, so two sets differ in at least
 as many tokens as bits.  The bits are compared where two texts meet: a pair that
 differs in too many is never stored.
 
-Every pair of similar texts meets in one of the two steps or is already in one
+Every pair of similar texts meets in one of these steps or is already in one
 group, so the groups are exact.  No list of a token's texts is ever gathered.
 """
 
@@ -234,6 +237,12 @@ def _groups(spark: SparkSession, docs: DataFrame, doc_id: str, text: str, width:
     two = F.expr("flatten(transform(keys, (x, i) -> transform(slice(keys, i + 2, size(keys)), y -> xxhash64(x, y))))")
     met = _unsettled(spark, first_keys.select("node", "label", F.explode(two).alias("key")))
     pairs = pairs.union(_across(met, sets, percent).select("a", "b"))
+    if percent <= 50:
+        single = often.join(facts.select("node", "n").distinct(), "node").where(F.col("n") * percent <= 100)
+        single = single.select("node", "label", "n", F.explode("keys").alias("key"))
+        smallest = single.groupBy("key").agg(F.min(F.struct("n", "node", "label")).alias("least"))
+        met = single.join(smallest, "key").where("label != least.label")
+        pairs = pairs.union(met.select(F.col("least.node").alias("a"), F.col("node").alias("b")))
     links = links.union(_verified(spark, pairs, texts, facts, width, percent))
 
     labels = components(spark, links)

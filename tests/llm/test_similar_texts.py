@@ -73,6 +73,20 @@ def test_groups_match_all_pairs(spark, seed, monkeypatch):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted({g[2] for g in got})
 
 
+@pytest.mark.parametrize("percent", [50, 30])
+def test_one_frequent_word_links_small_texts(spark, percent, monkeypatch):
+    monkeypatch.setattr("millrate.llm.similar_texts.FREQUENT", 6)
+    docs = []
+    for group in "abc":
+        words = [f"{group}{i}" for i in range(12)]
+        docs += [f"{x} {y}" for x in words for y in words if x < y] + words[:: 1 + "abc".index(group)]
+    docs += [f"{x} {y} {z}" for x, y, z in zip(docs[::5], docs[1::7], docs[2::9])]
+    random.Random(3).shuffle(docs)
+    rows = list(enumerate(docs))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, similar_groups(spark, table, 1, percent).collect())) == _expected(rows, 1, percent)
+
+
 def test_document_groups(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text").collect()
     got = queries.near_copy_groups(spark, f"{data_root}/sf0.01").collect()
