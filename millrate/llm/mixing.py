@@ -141,6 +141,6 @@ def mix_sources(
 def mixed_documents(
     spark: SparkSession, docs: DataFrame, source: str = "source", text: str = "text", most_repeats: float | None = None, least_entropy: float | None = None
 ) -> DataFrame:
-    """The rows of ``docs`` with all their columns, each as often as the mix takes it."""
+    """The rows of ``docs`` with all their columns, each as often as the mix takes it, in the mixed order."""
     rows = _dealt(spark, docs, source, word_count(F.col(f"`{text}`")), most_repeats, least_entropy, None, BLOCK_TOKENS, 0)
-    return with_places(docs).join(rows.select(ROW), ROW).select("row.*")
+    return with_places(docs).join(rows.select(ROW, "position"), ROW).orderBy("position", ROW).select("row.*")

@@ -120,6 +120,20 @@ def test_mix_reaches_its_weights(spark):
     assert mix_sources(spark, docs.limit(0), most_repeats=2).count() == 0
 
 
+def test_mixed_documents_come_in_mixed_order(spark):
+    rows = [(i, "w " * (i % 7), "small" if i % 10 == 0 else "big") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mix = mix_sources(spark, docs, most_repeats=1.5).collect()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for large inputs
+    try:
+        got = [r["doc_id"] for r in mixed_documents(spark, docs, most_repeats=1.5).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert got == [r["doc_id"] for r in sorted(mix, key=lambda r: (r["position"], r["doc_id"]))]
+    assert len(got) > len(set(got)) and all(a != b for a, b in zip(got, got[1:]))
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_patterns_fill_sequences_exactly(seed):
     rng = np.random.default_rng(seed)
