@@ -16,6 +16,7 @@ from millrate.llm.pivot_search import top_k
 from millrate.llm.repeated_passages import without_repeats
 from millrate.llm.secrets import SecretRule, secret_spans
 from millrate.llm.similar_texts import similar_groups
+from millrate.llm.source_audit import compare_sources
 from millrate.llm.tokens import vocabulary_path
 from millrate.llm.toxicity import fit_toxicity
 from millrate.llm.url_rules import ALLOW, BLOCK, host_word_rule, judge_urls, prefix_rule
@@ -120,3 +121,34 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def removed_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of each document repeats 100 bytes that occurred before, and a digest of the rest."""
     return without_repeats(spark, load(spark, tables_dir, "documents")).drop("kept_text")
+
+
+SOURCE_DIFFERENCES_SQL = r"""
+WITH d AS (SELECT row_number() OVER () AS id, coalesce(lang, '') AS lang, coalesce(source, '') AS source, coalesce(text, '') AS text FROM documents),
+w AS (SELECT id, lang, source, unnest(regexp_extract_all(translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+             '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM d),
+k AS (SELECT lang, term, count(*) AS lang_n FROM w GROUP BY lang, term HAVING count(DISTINCT id) >= 30),
+v AS (SELECT lang, count(*) AS v, sum(lang_n) AS lang_total FROM k GROUP BY lang),
+g AS (SELECT DISTINCT lang, source FROM d),
+c AS (SELECT lang, source, term, count(*) AS n FROM w GROUP BY ALL),
+f AS (SELECT g.lang, g.source, k.term, coalesce(c.n, 0) AS n, k.lang_n, v.v, v.lang_total,
+             sum(coalesce(c.n, 0)) OVER (PARTITION BY g.lang, g.source) AS total
+      FROM g JOIN k USING (lang) JOIN v USING (lang) LEFT JOIN c ON c.lang = g.lang AND c.source = g.source AND c.term = k.term),
+p AS (SELECT lang, source, term, n, 1 + (1000000000 * (n + 5)::HUGEINT) // (total + 5 * v)::HUGEINT AS p,
+             1 + (1000000000 * (lang_n + 5)::HUGEINT) // (lang_total + 5 * v)::HUGEINT AS q FROM f),
+r AS (SELECT a.lang, a.source, 'pair' AS part, b.source AS item, 0 AS value FROM g a JOIN g b ON a.lang = b.lang AND a.source <> b.source
+      WHERE a.lang NOT IN (SELECT lang FROM v)
+      UNION ALL
+      SELECT a.lang, a.source, 'pair', b.source, sum(abs(a.p - b.p)) FROM p a JOIN p b ON a.lang = b.lang AND a.term = b.term AND a.source <> b.source
+      GROUP BY a.lang, a.source, b.source
+      UNION ALL
+      SELECT lang, source, 'term', term, p - q FROM p WHERE n > 0 AND p > q)
+SELECT lang, source, part, item, CAST(value AS BIGINT) AS value,
+       CAST(row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item) AS INTEGER) AS rank
+FROM r QUALIFY part = 'pair' OR rank <= 50
+"""
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and the 50 words that mark each source most."""
+    return compare_sources(spark, load(spark, tables_dir, "documents"))
