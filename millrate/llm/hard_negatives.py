@@ -27,7 +27,8 @@ from millrate.llm.vector_grid import meet
 #: Words of each half's codebook, and the rows that they are fitted on.
 WORDS = 16
 SAMPLE = 4096
-BLOCK_ROWS = 4096
+#: Vector components in a block.
+BLOCK_SIZE = 1 << 20
 #: Rows scored between two looks at whether a search may stop.
 STEP = 512
 _BLOCK = "dims int, places binary, ids binary, labels binary, vectors binary, cells binary, positives binary"
@@ -60,7 +61,7 @@ def _books(books: dict, dims: int) -> tuple[np.ndarray, np.ndarray]:
     return books.get(dims) or (np.zeros((1, dims // 2)), np.zeros((1, dims - dims // 2)))
 
 
-def _blocks(books: dict, block_rows: int):
+def _blocks(books: dict, block_size: int):
     """Rows of one length as blocks sorted by cell."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,6 +69,7 @@ def _blocks(books: dict, block_rows: int):
             dims = np.asarray(batch["dims"])
             for d in np.unique(dims):
                 rows = np.flatnonzero(dims == d)
+                block_rows = max(1, block_size // int(d))
                 for at in range(0, len(rows), block_rows):
                     part = batch.take(pa.array(rows[at : at + block_rows]))
                     vectors = np.asarray(part["vector"].flatten(), np.int64).reshape(-1, d)
@@ -92,7 +94,8 @@ class _Index:
         # Whole numbers below 2 ** 53 are exact as floats, and floats are multiplied much faster.
         self.exact = float(np.abs(vectors).max(initial=0)) ** 2 * vectors.shape[1] < 2.0**52
         self.rows = vectors.astype(float) if self.exact else vectors
-        self.begin = np.searchsorted(cells, np.arange(WORDS * WORDS + 1))
+        self.places = np.arange(len(vectors))
+        self.begin = np.searchsorted(cells, np.arange(WORDS * WORDS + 1)).tolist()
         self.radii = []
         for half, book, word in zip(_halves(vectors.astype(float)), books, divmod(cells, WORDS)):
             radius = np.full(len(book), -np.inf)
@@ -118,7 +121,8 @@ class _Index:
 
     def visit(self, first: np.ndarray, second: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
         """Rows by falling bound of their cells, in steps, each with the bound on all rows after it."""
-        a, b = np.argsort(-first), np.argsort(-second)
+        a, b = np.argsort(-first).tolist(), np.argsort(-second).tolist()
+        first, second = first.tolist(), second.tolist()
         heap, held, size = [(-(first[a[0]] + second[b[0]]), 0, 0)], [], 0
         while heap:
             bound, i, j = heapq.heappop(heap)
@@ -129,7 +133,7 @@ class _Index:
                 held, size = [], 0
             cell = a[i] * WORDS + b[j]
             if self.begin[cell] < self.begin[cell + 1]:
-                held.append(np.arange(self.begin[cell], self.begin[cell + 1]))
+                held.append(self.places[self.begin[cell] : self.begin[cell + 1]])
                 size += len(held[-1])
             # Each pair is pushed once: along the second half, and along the first from its start.
             if j + 1 < len(b):
@@ -155,13 +159,13 @@ class _Found:
         self.scores = self.ids = self.places = np.empty(0, np.int64)
 
     def add(self, scores: np.ndarray, ids: np.ndarray, places: np.ndarray, k: int) -> None:
-        if len(scores):
-            scores, ids, places = (np.concatenate(x) for x in ((self.scores, scores), (self.ids, ids), (self.places, places)))
-            top = _best(scores, ids, places, k)
-            self.scores, self.ids, self.places = scores[top], ids[top], places[top]
+        scores, ids, places = (np.concatenate(x) for x in ((self.scores, scores), (self.ids, ids), (self.places, places)))
+        top = _best(scores, ids, places, k)
+        self.scores, self.ids, self.places = scores[top], ids[top], places[top]
 
-    def settled(self, k: int, bound: float) -> bool:
-        return len(self.scores) == k and self.scores[-1] > bound
+    def least(self, k: int) -> int:
+        """The score that a row needs to count: that of the last of ``k``, or any if there are fewer."""
+        return int(self.scores[-1]) if len(self.scores) == k else _NONE
 
 
 def _search(books: dict, k: int, window: tuple[int, int] | None):
@@ -196,21 +200,25 @@ def _search(books: dict, k: int, window: tuple[int, int] | None):
                 index = _Index(get("vectors").reshape(-1, d), get("cells"), _books(books, d))
                 first, second = index.bounds(q)
                 for i, best in enumerate(found):
-                    scores_of = positives[i][positives[i] != _NONE]
+                    scores_of = positives[i][positives[i] != _NONE].tolist()
+                    limits = [(-(-window[0] * p // 100), window[1] * p // 100) for p in scores_of] if window else []
                     for rows, bound in index.visit(first[i], second[i]):
                         rows = rows[label[rows] != q_label[i]] if window else rows[(label[rows] == q_label[i]) & (place[rows] != q_place[i])]
                         score = index.scores(q[i], rows)
                         if not window:
-                            best[0].add(score, ids[rows], place[rows], k)
-                            if best[0].settled(k, bound):
+                            fits = score >= best[0].least(k)
+                            if fits.any():
+                                best[0].add(score[fits], ids[rows][fits], place[rows][fits], k)
+                            if best[0].least(k) > bound:
                                 break
                             continue
                         over = True
-                        for p, f in zip(scores_of.tolist(), best):
-                            low, high = -(-window[0] * p // 100), window[1] * p // 100
-                            fits = (score >= low) & (score <= high)
-                            f.add(score[fits], ids[rows][fits], place[rows][fits], k)
-                            over &= f.settled(k, bound) or bound < low
+                        for (low, high), f in zip(limits, best):
+                            # Rows below the worst that counts so far need no sorting.
+                            fits = (score >= max(low, f.least(k))) & (score <= high)
+                            if fits.any():
+                                f.add(score[fits], ids[rows][fits], place[rows][fits], k)
+                            over &= f.least(k) > bound or bound < low
                         if over:
                             break
         if found:
@@ -230,7 +238,7 @@ def hard_negatives(
     vector: str = "embedding",
     label: str = "label",
     factor: int = 256,
-    block_rows: int = BLOCK_ROWS,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """anchor_id, positive_id, rank, negative_id, positive_score and negative_score.
 
@@ -255,7 +263,7 @@ def hard_negatives(
 
     def blocks(table: DataFrame, name: str) -> DataFrame:
         columns = table.select(ROW, "dims", "id", "label", "vector", "positives")
-        return written(spark, columns.mapInArrow(_blocks(books, block_rows), _BLOCK), name)
+        return written(spark, columns.mapInArrow(_blocks(books, block_size), _BLOCK), name)
 
     found = "place long, anchor_id long, number long, other long, other_id long, score long"
     no_positives = F.array().cast("array<long>")

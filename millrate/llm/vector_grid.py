@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 #: A block of queries is copied at most so often, and a block of candidates so often.
 QUERY_COPIES, CANDIDATE_COPIES = 256, 8
+#: Blocks of candidates that a block of queries meets in one task, where there are enough.
+MET_TOGETHER = 4
 
 
 def _dealt(n: int) -> Column:
@@ -26,7 +28,8 @@ def meet(queries: DataFrame, candidates: DataFrame) -> DataFrame:
     pairs of one block of queries follow each other where Spark merges sorted
     rows, so a search can go on with what it has found so far.
     """
-    columns, lines = min(max(candidates.count(), 1), QUERY_COPIES), min(max(queries.count(), 1), CANDIDATE_COPIES)
+    columns = min(1 + candidates.count() // MET_TOGETHER, QUERY_COPIES)
+    lines = min(max(queries.count(), 1), CANDIDATE_COPIES)
     q = queries.withColumns({"line": _dealt(lines), "stripe": _copied(columns)})
     q = q.select("line", "stripe", "dims", *(F.col(c).alias(f"q_{c}") for c in queries.columns if c != "dims"))
     x = candidates.withColumns({"stripe": _dealt(columns), "line": _copied(lines)})

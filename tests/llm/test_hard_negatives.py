@@ -32,8 +32,8 @@ def _expected(rows, n_positives=5, n_negatives=3):
     return sorted(out)
 
 
-@pytest.mark.parametrize("seed, block_rows", [(1, 4096), (2, 37)])
-def test_matches_all_pairs(spark, seed, block_rows):
+@pytest.mark.parametrize("seed, block_size", [(1, 1 << 20), (2, 333)])
+def test_matches_all_pairs(spark, seed, block_size):
     rng = np.random.default_rng(seed)
     centres = rng.normal(size=(6, 9))
     rows = []
@@ -43,7 +43,7 @@ def test_matches_all_pairs(spark, seed, block_rows):
     rows += rows[:40] + [(1000, [1.0, 2.0], 1, "", 0), (1005, [1.0, 1.0], 1, "", 0), (1006, [0.8, 0.8], 2, "", 0), (1010, [3.0], 1, "", 0)]
     rows += [(1015, None, 1, "", 0), (1020, [float("nan")] * 9, 1, "", 0), (1025, [None] * 9, 1, "", 0), (1030, rows[0][1], None, "", 0), (None, rows[0][1], 1, "", 0), (1035, [], 1, "", 0)]
     random.Random(seed).shuffle(rows)
-    got = hard_negatives(spark, spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 5 == 0, block_rows=block_rows)
+    got = hard_negatives(spark, spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 5 == 0, block_size=block_size)
     got = sorted(tuple(r) for r in got.collect())
     assert got == _expected(rows)
     assert len(got) > 300
