@@ -6,7 +6,7 @@ from below, and so their inner product from above.  Candidates are scored in
 the order of that bound until no later one can enter the k best.
 
 Vectors travel in blocks.  Every block of queries meets every block of
-candidates once, in a join on the candidate block's stripe.
+candidates once, and takes the best found so far from one to the next.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from millrate.llm.rows import ROW, placed, written
+from millrate.llm.vector_grid import meet
 
 PIVOTS = 24
 PIVOT_SAMPLE = 2048
@@ -73,24 +74,31 @@ def _blocks(pivots: dict[int, np.ndarray], block_rows: int):
     return build
 
 
-def _best(query: np.ndarray, bound: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple:
-    """The k best candidates of one query; ``bound`` is -1 below any score for candidates that don't count."""
+def _best(query: np.ndarray, bound: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int, best: tuple) -> tuple:
+    """The k best scores and ids of one query, given the ``best`` so far; ``bound`` is -inf for candidates that don't count."""
     order = np.argsort(-bound, kind="stable")
-    best_score, best_at = np.empty(0, np.int64), np.empty(0, np.int64)
+    best_score, best_id = best
     for at in range(0, len(order), _STEP):
         part = order[at : at + _STEP]
         if len(best_score) == k and bound[part[0]] < best_score[-1]:
             break
         part = part[np.isfinite(bound[part])]
         score = np.concatenate([best_score, vectors[part] @ query])
-        rows = np.concatenate([best_at, part])
-        top = np.lexsort((ids[rows], -score))[:k]
-        best_score, best_at = score[top], rows[top]
-    return best_score, best_at
+        found = np.concatenate([best_id, ids[part]])
+        top = np.lexsort((found, -score))[:k]
+        best_score, best_id = score[top], found[top]
+    return best_score, best_id
 
 
 def _search(k: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, best, queries = None, [], None
+
+        def out() -> pa.RecordBatch:
+            sizes = [len(score) for score, _ in best]
+            columns = [np.repeat(c, sizes) for c in queries] + [np.concatenate([b[i] for b in best]) for i in (1, 0)]
+            return pa.record_batch(columns, names=["place", "query_id", "vec_id", "score"])
+
         for batch in batches:
             for pair in range(batch.num_rows):
                 get = lambda name, kind: np.frombuffer(batch[name][pair].as_py(), kind)
@@ -99,18 +107,20 @@ def _search(k: int):
                 q, x = get("q_vectors", np.int64).reshape(-1, d), get("vectors", np.int64).reshape(len(x_id), d)
                 q_pivot, x_pivot = get("q_pivots", float).reshape(len(q), -1), get("pivots", float).reshape(len(x), -1)
                 x_square = (x.astype(float) ** 2).sum(1)
-                out: list[list[np.ndarray]] = []
+                if last != (key := q_place.tobytes()):
+                    if best:
+                        yield out()
+                    last, queries = key, (q_place, q_id)
+                    best = [(np.empty(0, np.int64), np.empty(0, np.int64))] * len(q)
                 for i in range(len(q)):
                     apart = np.abs(x_pivot - q_pivot[i]).max(1)
                     square = float((q[i].astype(float) ** 2).sum())
                     # The margin covers rounding in the square roots.
                     bound = (square + x_square - apart**2) / 2 + 1 + 1e-9 * (square + x_square)
                     bound[x_place == q_place[i]] = -np.inf
-                    score, at = _best(q[i], bound, x, x_id, k)
-                    same = np.ones(len(at), np.int64)
-                    out.append([q_place[i] * same, q_id[i] * same, x_id[at], score])
-                columns = [np.concatenate(c) for c in zip(*out)]
-                yield pa.record_batch(columns, names=["place", "query_id", "vec_id", "score"])
+                    best[i] = _best(q[i], bound, x, x_id, k, best[i])
+        if best:
+            yield out()
 
     return search
 
@@ -144,14 +154,7 @@ def top_k(
         by_dims.setdefault(r["dims"], []).append(r["vector"])
     pivots = {d: _choose_pivots(np.array(v, float), n_pivots) for d, v in by_dims.items()}
     blocks = written(spark, rows.mapInArrow(_blocks(pivots, block_rows), _BLOCK), "vector-blocks")
-    stripes = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    queries = blocks.where("is_query").select(
-        "dims",
-        *(F.col(c).alias(f"q_{c}") for c in ("places", "ids", "vectors", "pivots")),
-        F.explode(F.sequence(F.lit(0), F.lit(stripes - 1))).alias("stripe"),
-    )
-    candidates = blocks.where("not is_query").withColumn("stripe", F.pmod(F.xxhash64("places"), F.lit(stripes)).cast("int"))
-    found = candidates.join(queries, ["stripe", "dims"]).drop("stripe", "is_query")
+    found = meet(blocks.where("is_query").drop("is_query"), blocks.where("not is_query").drop("is_query"))
     best = found.mapInArrow(_search(k), "place long, query_id long, vec_id long, score long")
     order = Window.partitionBy("place").orderBy(F.desc("score"), "vec_id")
     return (
