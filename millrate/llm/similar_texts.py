@@ -66,6 +66,11 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[int,
             yield place, shingle_set(text.as_py(), width)
 
 
+def _among(tokens: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which tokens are in the sorted array ``known``."""
+    return known[np.minimum(np.searchsorted(known, tokens), len(known) - 1)] == tokens if len(known) else np.zeros(len(tokens), bool)
+
+
 def _parity(tokens: np.ndarray) -> np.ndarray:
     """The set's parity bits: bit i is set if an odd number of tokens are i modulo their number."""
     size = 64 * len(BITS)
@@ -83,14 +88,14 @@ def _survey(width: int):
     def flush(facts: list, seeds: list, sets: list) -> Iterator[pa.RecordBatch]:
         yield table(_FACT, *zip(*facts))
         if sets:
-            tokens, place, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-            often = counts > 2
-            ends = np.cumsum([len(s) for s in sets])
-            common = np.diff(np.concatenate([[0], np.cumsum(often[place])])[np.concatenate([[0], ends])])
-            share = 1_000_000 * common // np.diff(np.concatenate([[0], ends]))
+            tokens = np.sort(np.concatenate(sets))
+            often = np.unique(tokens[2:][tokens[2:] == tokens[:-2]])
+            counts = np.searchsorted(tokens, often, "right") - np.searchsorted(tokens, often)
+            del tokens
+            share = [1_000_000 * int(_among(s, often).sum()) // len(s) for s in sets]
             yield table(_SEED, *(np.concatenate(c) for c in zip(*seeds)), np.repeat(share, [len(s[0]) for s in seeds]))
-            if often.any():
-                yield table(_COUNT, tokens[often].view(np.int64), counts[often], counts[often])
+            if len(often):
+                yield table(_COUNT, often.view(np.int64), counts, counts)
 
     def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         facts, seeds, sets, seen, held = [], [], [], set(), 0
@@ -103,7 +108,7 @@ def _survey(width: int):
                 seeds.append((np.full(len(first), node), first))
                 sets.append(tokens)
                 held += len(tokens)
-            if held > 4_000_000 or len(facts) > 50_000:
+            if held > 2_000_000 or len(facts) > 50_000:
                 yield from flush(facts, seeds, sets)
                 facts, seeds, sets, seen, held = [], [], [], set(), 0
         if facts:
@@ -131,7 +136,7 @@ def _prefixes(width: int, percent: int, last: np.ndarray):
             if len(seen) > 100_000:
                 seen.clear()
             seen.add(node)
-            late = last[np.minimum(np.searchsorted(last, tokens), len(last) - 1)] == tokens if len(last) else np.zeros(len(tokens), bool)
+            late = _among(tokens, last)
             keep = len(tokens) - (percent * len(tokens) + 99) // 100 + SHARED
             nodes.append(node)
             sizes.append(len(tokens))

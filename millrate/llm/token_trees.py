@@ -16,14 +16,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrate.llm.tokens import encoder
+from millrate.llm.tokens import token_ids
 
 LEAF_CHARACTERS = 512
 _CUT = re.compile(r"(?<=[^\W_])(?=[ \n])")
 
 
 def _count(vocabulary: str, text: str) -> int:
-    return len(encoder(vocabulary).encode_to_numpy(text, allowed_special="all"))
+    return len(token_ids(vocabulary, text))
 
 
 def _leaves(text: str, size: int) -> list[str]:

@@ -7,13 +7,14 @@ import os
 
 import numpy as np
 import tiktoken
+import tokenizers
 
 #: How the vocabulary's texts were split before merging: contractions, letters, digits, other signs, white space.
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
 END_OF_TEXT = "<|endoftext|>"
 
-_LOADED: dict[str, tiktoken.Encoding] = {}
+_LOADED: dict[str, tiktoken.Encoding | tokenizers.Tokenizer] = {}
 
 
 def vocabulary_path(folder: str | None = None) -> str:
@@ -31,6 +32,17 @@ def encoder(path: str) -> tiktoken.Encoding:
     return _LOADED[path]
 
 
+def _patient_encoder(path: str) -> tokenizers.Tokenizer:
+    """The same vocabulary in a slower library that splits white space of any length."""
+    path = os.path.splitext(path)[0] + ".json"
+    if path not in _LOADED:
+        _LOADED[path] = tokenizers.Tokenizer.from_file(path)
+    return _LOADED[path]
+
+
 def token_ids(path: str, text: str | None) -> np.ndarray:
     """Ids of a whole text; none for NULL or empty text."""
-    return encoder(path).encode_to_numpy(text or "", allowed_special="all")
+    try:
+        return encoder(path).encode_to_numpy(text or "", allowed_special="all")
+    except ValueError:  # the regex gives up on about a million spaces in a row
+        return np.array(_patient_encoder(path).encode(text, add_special_tokens=False).ids, np.uint32)

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import random
 
+import pytest
+from tokenizers import Tokenizer
+
 from millrate.llm.token_trees import apply_edit, build_tree, count_tokens, recount_edited
 from millrate.llm.tokens import token_ids, vocabulary_path
 
@@ -37,3 +41,12 @@ def test_edited_tables(spark):
     assert {"Now some new here " + "some words here " * 199, "more text", "left alone"} <= texts
     assert sum(r["chars_encoded"] for r in got) < 4000
     assert recount_edited(count_tokens(docs.limit(0), path), edits, path).count() == 0
+
+
+@pytest.mark.parametrize("spaces", [" ", "\n", " \t"])
+def test_very_long_white_space(spaces):
+    path = vocabulary_path()
+    text = "a" + spaces * (2_000_000 // len(spaces)) + " b"
+    expected = Tokenizer.from_file(os.path.splitext(path)[0] + ".json").encode(text, add_special_tokens=False).ids
+    assert token_ids(path, text).tolist() == expected
+    assert build_tree(path, text)[1][1] == len(expected)
