@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrate import tables as tb
@@ -58,6 +58,16 @@ def recovered_folio_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def clean_street(street: Column) -> Column:
+    """Upper case, with single inner spaces and no outer ones."""
+    return F.upper(F.trim(F.regexp_replace(street, " +", " ")))
+
+
+def clean_postal_code(postal_code: Column) -> Column:
+    """Upper case without spaces; NULL if nothing is left."""
+    return F.nullif(F.upper(F.replace(postal_code, F.lit(" "), F.lit(""))), F.lit(""))
+
+
 def write_merged_addresses(lines: DataFrame, merged_path: str, quarantine_path: str) -> None:
     """Write one row per distinct address of comma and tab files, and malformed lines with their place.
 
@@ -75,8 +85,8 @@ def write_merged_addresses(lines: DataFrame, merged_path: str, quarantine_path:
     folio, street, postal = (F.get("f", F.lit(i)) for i in range(3))
     rows = split.where(well_formed).select(
         folio.alias("folio"),
-        F.upper(F.trim(F.regexp_replace(street, " +", " "))).alias("street_name"),
-        F.nullif(F.upper(F.replace(postal, F.lit(" "), F.lit(""))), F.lit("")).alias("postal_code"),
+        clean_street(street).alias("street_name"),
+        clean_postal_code(postal).alias("postal_code"),
         "tab",
     )
     merged = rows.groupBy("folio", "street_name", "postal_code").agg(

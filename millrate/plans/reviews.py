@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrate import tables as tb
@@ -64,16 +64,20 @@ FROM f JOIN t USING (folio) GROUP BY postal_area
 """
 
 
+def postal_area(postal_code: Column) -> Column:
+    """The first three characters of a postal code in upper case, without spaces; NULL for shorter codes."""
+    code = F.replace(postal_code, F.lit(" "), F.lit(""))
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    return F.when(F.length(code) >= 3, F.translate(F.substring(code, 1, 3), letters, letters.upper()))
+
+
 def postal_area_totals(address: DataFrame, tax: DataFrame) -> DataFrame:
     """The statement rolled up by the first three characters of the postal code.
 
     A folio counts once in each area in which it has an address, in full.
     """
-    code = F.replace("postal_code", F.lit(" "), F.lit(""))
-    letters = "abcdefghijklmnopqrstuvwxyz"
-    area = F.when(F.length(code) >= 3, F.translate(F.substring(code, 1, 3), letters, letters.upper()))
     places = address.select("folio", "street_name", "postal_code").distinct()
-    folios = places.groupBy(area.alias("postal_area"), "folio").agg(F.count("*").alias("n"))
+    folios = places.groupBy(postal_area(F.col("postal_code")).alias("postal_area"), "folio").agg(F.count("*").alias("n"))
     return folios.join(folio_totals(tax), "folio").groupBy("postal_area").agg(
         F.sum("n").alias("addresses"), F.count("*").alias("folios"), F.sum("total_tax_paid").alias("total_tax_paid")
     )

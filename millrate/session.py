@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -28,6 +28,13 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/millrate/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
+    """``table`` written to a fresh folder and read from there, so that later steps don't compute it again."""
+    path = fresh_dir(spark, name)
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def _path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
