@@ -146,7 +146,7 @@ def test_estimates_lie_close_to_sql(spark, data_root, folder):
         got = {tuple(r)[:n_keys]: tuple(r)[n_keys:] for r in report(spark, folder).collect()}
         assert got.keys() == want.keys()
         for key, row in want.items():
-            *exact, last = ((x if x is not None else "none") for x in row)
-            *found, estimate = ((x if x is not None else "none") for x in got[key])
-            assert found == pytest.approx(exact, rel=1e-9)
+            *exact, last = ((x if x is not None else -1.0) for x in row)
+            *found, estimate = ((x if x is not None else -1.0) for x in got[key])
+            assert found == pytest.approx(exact, rel=1e-9), key
             assert estimate == pytest.approx(last, rel=1e-9 if n_keys == 2 else 0.05)
