@@ -194,7 +194,8 @@ def totals_strict(
     if split_at == WHITESPACE:
         fields = whitespace_fields_sql("_line")
     elif split_at == TAB:
-        fields = fields_sql("_line", "\t")
+        last_tab = r"'(?s)^(.*)\\t([^\\t]*)$'"
+        fields = f"array(regexp_extract(_line, {last_tab}, 1), regexp_extract(_line, {last_tab}, 2))"
     else:
         raise ValueError(f"unknown totals split {split_at!r}")
     split = staged.select(*keep, "_line", F.expr(fields).alias("_f"))

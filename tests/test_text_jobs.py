@@ -201,3 +201,13 @@ def test_strict_payments_of_clean_files_of_the_roll(spark, data_root):
     found = line_reports.validated_payments(spark, tables, "200*.csv").select("folio", "tax_paid").collect()
     assert lines
     assert sorted(map(tuple, found)) == sorted((f[2], float(f[9])) for f in fields)
+
+
+def test_tabs_in_folio_and_street_survive_both_jobs(spark, scratch):
+    # Made up for the test: a folio and a street that hold tabs.
+    write_text(f"{scratch}/roll", "a.csv", "p,L,1\t2,c,z,k,n,1,2008,5.5\np,L,3,c,z,k,n,1,2008,1\n")
+    write_text(f"{scratch}/address", "a.csv", "1\t2,OAK\tST,V1V1V1\n3,ELM RD,V2V2V2\n")
+    text_jobs.run_totals_then_statement(spark, f"{scratch}/roll", f"{scratch}/address", f"{scratch}/totals", f"{scratch}/statement")
+    assert [(r.folio, r.total) for r in text.read_totals(spark, f"{scratch}/totals").orderBy("position").collect()] == [("1\t2", 5.5), ("3", 1.0)]
+    rows = text.read_statement(spark, f"{scratch}/statement").orderBy("position").drop("position").collect()
+    assert [tuple(r) for r in rows] == [("1\t2", "OAK\tST", "V1V1V1", 5.5), ("3", "ELM RD", "V2V2V2", 1.0)]
