@@ -85,9 +85,9 @@ def _dealt(
     shares = {s: n / whole for s, n in have.items()}
     weights = tempered(shares, mixing_exponent(shares, most_repeats, least_entropy)) if shares else {}
     # Without a budget, the source that is passed least often is passed once, so every document stays.
-    scale = budget / whole if budget else 1 / min((weights[s] / shares[s] for s in shares), default=1)
+    scale = budget / max(whole, 1) if budget is not None else 1 / min((weights[s] / shares[s] for s in shares), default=1)
     plan = [(s, weights[s] / shares[s] * scale, -(-n // block_tokens)) for s, n in have.items()]
-    plan = [(s, round(passes, 9), blocks) for s, passes, blocks in plan]
+    plan = [(s, round(passes, 9), blocks) for s, passes, blocks in plan if round(passes, 9) > 0]
     sources = F.broadcast(spark.createDataFrame(plan, "source string, passes double, blocks long"))
     hashed = F.xxhash64(ROW, F.lit(seed))
     passed = rows.join(sources, "source").withColumns(
