@@ -14,7 +14,8 @@ _SPACE[[32, *range(9, 14)]] = True
 _POWERS = [np.cumprod(np.full(_CHUNK + 1, b, np.uint64)) for b in (_BASE, np.uint64(pow(int(_BASE), -1, 1 << 64)))]
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Each number spread over all 64 bits."""
     x = (x ^ (x >> np.uint64(31))) * _MIX
     return x ^ (x >> np.uint64(29))
 
@@ -27,7 +28,7 @@ def _chunk_hashes(data: np.ndarray) -> np.ndarray:
     else:
         powers = _POWERS
     sums = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE[data] * powers[0][: len(data)], dtype=np.uint64)])
-    return _mixed((sums[ends] - sums[starts]) * powers[1][starts])
+    return mixed((sums[ends] - sums[starts]) * powers[1][starts])
 
 
 def word_hashes(text: str | None) -> np.ndarray:
@@ -56,5 +57,5 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     width = min(width, len(words))
     hashes = np.full(len(words) - width + 1, width, np.uint64)
     for i in range(width):
-        hashes = _mixed(hashes * _BASE + words[i : len(words) - width + 1 + i])
+        hashes = mixed(hashes * _BASE + words[i : len(words) - width + 1 + i])
     return np.unique(hashes)

@@ -1,26 +1,26 @@
-"""Group texts whose shingle sets are similar, by prefixes of single tokens and token pairs.
+"""Group texts whose shingle sets are similar, by combinations of tokens that they must share.
 
-Tokens are the hashed word shingles of a text.  In any fixed order of tokens,
-two sets with a Jaccard similarity of at least t share k tokens among the first
-n - ceil(t * n) + k of each (or all they share, if that is fewer).  The order
-puts the corpus' most frequent tokens last, so these prefixes are mostly rare
-tokens.
+Tokens are the hashed word shingles of a text.  Two sets with a Jaccard
+similarity of at least t differ in at most (1 - t) / (1 + t) of their tokens, both
+sets counted together.
 
 1. Texts with equal sets are one node.  For each of its smallest tokens, a node
    is compared with one other: the one with the largest share of tokens that
    repeat nearby, which in a group of edited copies is the original.  Verified
    links form first groups.
-2. Prefix tokens that occur in one group only are settled.  Of the others, rare
-   ones are indexed singly and frequent ones in pairs.  Texts of different
-   groups that meet there are verified too, unless their sizes, parity bits or
-   shared prefix tokens rule out a link.
-3. At 50 percent or less, one shared token can link two very small sets.  For
-   each frequent token, the smallest of these sets is compared with the others:
-   two sets that the token alone links are both linked to the smallest.
-
-Each token flips one of a set's 512 parity bits, so two sets differ in at least
-as many tokens as bits.  The bits are compared where two texts meet: a pair that
-differs in too many is never stored.
+2. Tokens fall into a few more classes than similar sets may differ in tokens, so
+   such sets agree in all tokens of at least one class.  All that a set has of one
+   class is one key.  A class holds several tokens, so unlike single frequent
+   tokens, few keys are shared by chance, however large the corpus.  Where sets
+   are too small or too different for that, the first tokens of each set, its
+   prefix, are the keys.
+3. Texts of different groups that meet under a key are verified too, unless their
+   sizes or parity bits rule out a link.
+
+The number of classes follows from the size of the sets.  Each set takes part with
+sets of its own range of sizes and of the next.  Each token flips one of a set's 512
+parity bits, so two sets differ in at least as many tokens as bits.  The bits are
+compared where two texts meet: a pair that differs in too many is never stored.
 
 Every pair of similar texts meets in one of these steps or is already in one
 group, so the groups are exact.  No list of a token's texts is ever gathered.
@@ -29,6 +29,7 @@ group, so the groups are exact.  No list of a token's texts is ever gathered.
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,18 +39,12 @@ from pyspark.sql import functions as F
 
 from millrate.operators.components import components
 from millrate.llm.rows import ROW, keep_rows, placed, written
-from millrate.llm.shingles import shingle_set
+from millrate.llm.shingles import mixed, shingle_set
 
 SEEDS = 4
-#: Tokens that the prefixes of similar texts share (k above).
-SHARED = 12
-#: The order of tokens is sent to every task, so it knows at most this many frequent ones.
-MOST_ORDERED = 1 << 17
-#: A token in more texts than this is indexed in pairs.
-FREQUENT = 50
 #: Pairs to verify are sent to every task up to this number.
 MOST_SENT = 50_000
-_FACT, _SEED, _COUNT = 0, 1, 2
+_FACT, _SEED = 0, 1
 #: Columns that hold a set's parity bits, 64 in each.
 BITS = [f"bits_{i}" for i in range(8)]
 _LONGS = ["kind", "a", "b", "c"]
@@ -79,7 +74,7 @@ def _parity(tokens: np.ndarray) -> np.ndarray:
 
 
 def _survey(width: int):
-    """Facts and smallest tokens of every text, and counts of the tokens that repeat within a stretch of texts."""
+    """Facts and smallest tokens of every text, with the share of its tokens that repeat within a stretch of texts."""
 
     def table(kind: int, *columns) -> pa.RecordBatch:
         columns = [np.asarray(c).astype(np.int64) for c in columns]
@@ -90,12 +85,9 @@ def _survey(width: int):
         if sets:
             tokens = np.sort(np.concatenate(sets))
             often = np.unique(tokens[2:][tokens[2:] == tokens[:-2]])
-            counts = np.searchsorted(tokens, often, "right") - np.searchsorted(tokens, often)
             del tokens
             share = [1_000_000 * int(_among(s, often).sum()) // len(s) for s in sets]
             yield table(_SEED, *(np.concatenate(c) for c in zip(*seeds)), np.repeat(share, [len(s[0]) for s in seeds]))
-            if len(often):
-                yield table(_COUNT, often.view(np.int64), counts, counts)
 
     def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         facts, seeds, sets, seen, held = [], [], [], set(), 0
@@ -117,16 +109,67 @@ def _survey(width: int):
     return survey
 
 
-def _prefixes(width: int, percent: int, last: np.ndarray):
-    """Each set's size, parity bits and prefix in the order that puts the tokens in ``last`` at the end."""
-
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nodes, sizes, bits, lists, seen = [], [], [], [], set()
+class _Keys:
+    """Keys of a token set: two sets with at least ``percent`` similarity share one, unless they are equal."""
+
+    def __init__(self, percent: int):
+        self.percent = percent
+        self.starts = [1, 2]  # where each range of sizes starts
+        self.plans: dict[int, tuple[int, int]] = {}
+
+    def _range(self, size: int) -> int:
+        while self.starts[-1] <= size:
+            last = self.starts[-1]
+            self.starts.append(max(last + 1, 100 * (last - 1) // self.percent + 1))
+        return bisect_right(self.starts, size) - 1
+
+    def _plan(self, at: int) -> tuple[int, int]:
+        """The most tokens that similar sets of range ``at`` and the one before differ in, and the classes (0: use prefixes)."""
+        if at not in self.plans:
+            self._range(self.starts[at])
+            least, most = self.starts[max(at - 1, 0)], self.starts[at + 1] - 1
+            differ = (100 - self.percent) * 2 * most // (100 + self.percent)
+            classes = differ + 1
+            while classes <= most / 1.5:
+                # The smallest sets must nearly always have tokens in more classes than they may differ in.
+                empty = np.exp(-least / classes)
+                spread = np.sqrt(classes * (empty - (1 + least / classes) * empty**2))
+                if classes * (1 - empty) - 4 * spread > differ:
+                    break
+                classes += 1 + classes // 50
+            self.plans[at] = differ, classes if classes <= most / 1.5 else 0
+        return self.plans[at]
+
+    def of(self, tokens: np.ndarray) -> np.ndarray:
+        """The keys of a sorted array of distinct tokens."""
+        if self.percent >= 100:
+            return tokens[:0]
+        own, keys, prefix = self._range(len(tokens)), [tokens[:0]], 0
+        for at in (own, own + 1):
+            differ, classes = self._plan(at)
+            if differ and not classes:
+                prefix = len(tokens) - (self.percent * len(tokens) + 99) // 100 + 1
+            elif differ:
+                held = ((tokens >> np.uint64(32)) * np.uint64(classes)) >> np.uint64(32)
+                first = np.flatnonzero(np.concatenate([[True], held[1:] != held[:-1]]))
+                salt = mixed(np.array([2 * at, 2 * at + 1], np.uint64))
+                keys.append(mixed(np.add.reduceat(tokens, first) + salt[0]))
+                if len(first) <= differ:
+                    # Sets that agree only in classes without tokens are both this sparse.
+                    keys.append(mixed(np.setdiff1d(np.arange(classes, dtype=np.uint64), held) + salt[1]))
+        return np.concatenate([*keys, tokens[:prefix]])
+
+
+def _keyed(width: int, percent: int):
+    """Each set's size, parity bits and keys."""
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, nodes, sizes, bits, lists, seen, held = _Keys(percent), [], [], [], [], set(), 0
 
         def out() -> pa.RecordBatch:
             longs = {"node": nodes, "n": sizes} | dict(zip(BITS, np.array(bits).T))
             return pa.record_batch(
-                {c: pa.array(v, pa.int64()) for c, v in longs.items()} | {"tokens": pa.array(lists, pa.list_(pa.int64()))}
+                {c: pa.array(v, pa.int64()) for c, v in longs.items()} | {"keys": pa.array(lists, pa.list_(pa.int64()))}
             )
 
         for _, tokens in _sets(batches, width):
@@ -136,19 +179,18 @@ def _prefixes(width: int, percent: int, last: np.ndarray):
             if len(seen) > 100_000:
                 seen.clear()
             seen.add(node)
-            late = _among(tokens, last)
-            keep = len(tokens) - (percent * len(tokens) + 99) // 100 + SHARED
             nodes.append(node)
             sizes.append(len(tokens))
             bits.append(_parity(tokens))
-            lists.append(np.concatenate([tokens[~late], tokens[late]])[:keep].view(np.int64))
-            if len(nodes) >= 2000:
+            lists.append(keys.of(tokens).view(np.int64))
+            held += len(lists[-1])
+            if held > 200_000 or len(nodes) >= 2000:
                 yield out()
-                nodes, sizes, bits, lists = [], [], [], []
+                nodes, sizes, bits, lists, held = [], [], [], [], 0
         if nodes:
             yield out()
 
-    return prefixes
+    return keyed
 
 
 def _similar(width: int, percent: int):
@@ -185,7 +227,7 @@ def _verified(spark: SparkSession, pairs: DataFrame, texts: DataFrame, facts: Da
 
 
 def _across(keyed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes (a, b) that share a key but no label and may be similar, with the number of keys they share.
+    """Pairs of nodes (a, b) that share a key but no label and may be similar.
 
     ``sets`` gives each node's size ``n`` and parity bits.
     """
@@ -194,15 +236,14 @@ def _across(keyed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     different = " + ".join(f"bit_count({c}_a ^ {c}_b)" for c in BITS)
     may_link = f"""label_a < label_b AND 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)
         AND {100 + percent} * ({different}) <= {100 - percent} * (n_a + n_b)"""
-    met = a.join(b, "key").where(may_link)
-    return met.groupBy(F.col("node_a").alias("a"), F.col("node_b").alias("b"), "n_a", "n_b").agg(F.count("*").alias("shared"))
+    return a.join(b, "key").where(may_link).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
 
 
 def _unsettled(spark: SparkSession, keyed: DataFrame) -> DataFrame:
-    """Rows (key, node, label) whose key occurs under several labels, with the key's count ``n``."""
-    counts = keyed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("n"))
-    open_keys = written(spark, counts.where("low < high").select("key", "n"), "open-tokens")
-    return written(spark, keyed.join(open_keys, "key"), "open-prefixes")
+    """Rows (key, node, label) whose key occurs under several labels."""
+    labels = keyed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+    open_keys = written(spark, labels.where("low < high").select("key"), "open-keys")
+    return written(spark, keyed.join(open_keys, "key"), "open-sets")
 
 
 def _groups(spark: SparkSession, docs: DataFrame, doc_id: str, text: str, width: int, percent: int) -> DataFrame:
@@ -215,39 +256,11 @@ def _groups(spark: SparkSession, docs: DataFrame, doc_id: str, text: str, width:
     links = _verified(spark, stars.select(F.col("hub").alias("a"), F.col("node").alias("b")), texts, facts, width, percent)
     first = components(spark, links)
 
-    counted = survey.where(f"kind = {_COUNT}").groupBy("a").agg(F.sum("b").alias("n"))
-    frequent = counted.where(f"n > {FREQUENT}").orderBy(F.desc("n"), "a").limit(MOST_ORDERED).collect()
-    last = np.sort(np.array([r["a"] for r in frequent], np.int64).view(np.uint64))
     longs = ", ".join(f"{c} long" for c in BITS)
-    prefixes = written(spark, texts.mapInArrow(_prefixes(width, percent, last), f"node long, n long, {longs}, tokens array<long>"), "prefixes")
-    sets = prefixes.select("node", "n", *BITS).dropDuplicates(["node"])
-    keyed = prefixes.join(first, "node", "left").select(
-        "node", F.coalesce("label", "node").alias("label"), F.explode("tokens").alias("key")
-    )
-    unsettled = _unsettled(spark, keyed)
-    often = unsettled.where(f"n > {FREQUENT}").groupBy("node", "label").agg(F.sort_array(F.collect_set("key")).alias("keys"))
-    often = written(spark, often, "frequent-tokens")
-    pairs = _across(unsettled.where(f"n <= {FREQUENT}"), sets, percent)
-    for x in "ab":
-        more = often.select(F.col("node").alias(x), F.size("keys").alias(f"more_{x}"))
-        pairs = pairs.join(more, x, "left")
-    needed = F.least(F.lit(SHARED), F.ceil(F.greatest("n_a", "n_b") * percent / 100))
-    possible = F.col("shared") + F.least(F.coalesce("more_a", F.lit(0)), F.coalesce("more_b", F.lit(0)))
-    pairs = pairs.where(possible >= needed).select("a", "b")
-    # Pairs that share no rare token share enough frequent ones, and so two among the first of those.
-    sizes = facts.select("node", F.least(F.lit(SHARED), F.ceil(F.col("n") * percent / 100)).alias("needed")).distinct()
-    first_keys = often.join(sizes, "node").where("size(keys) >= needed").selectExpr(
-        "node", "label", "slice(keys, 1, size(keys) - int(needed) + 2) AS keys"
-    )
-    two = F.expr("flatten(transform(keys, (x, i) -> transform(slice(keys, i + 2, size(keys)), y -> xxhash64(x, y))))")
-    met = _unsettled(spark, first_keys.select("node", "label", F.explode(two).alias("key")))
-    pairs = pairs.union(_across(met, sets, percent).select("a", "b"))
-    if percent <= 50:
-        single = often.join(facts.select("node", "n").distinct(), "node").where(F.col("n") * percent <= 100)
-        single = single.select("node", "label", "n", F.explode("keys").alias("key"))
-        smallest = single.groupBy("key").agg(F.min(F.struct("n", "node", "label")).alias("least"))
-        met = single.join(smallest, "key").where("label != least.label")
-        pairs = pairs.union(met.select(F.col("least.node").alias("a"), F.col("node").alias("b")))
+    keys = written(spark, texts.mapInArrow(_keyed(width, percent), f"node long, n long, {longs}, keys array<long>"), "set-keys")
+    sets = keys.select("node", "n", *BITS).dropDuplicates(["node"])
+    keyed = keys.join(first, "node", "left").select("node", F.coalesce("label", "node").alias("label"), F.explode("keys").alias("key"))
+    pairs = _across(_unsettled(spark, keyed), sets, percent)
     links = links.union(_verified(spark, pairs, texts, facts, width, percent))
 
     labels = components(spark, links)

@@ -5,13 +5,14 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from millrate.llm import queries
 from millrate.operators.components import components
 from millrate.llm.shingles import shingle_set, word_hashes
-from millrate.llm.similar_texts import one_of_each_group, similar_groups
+from millrate.llm.similar_texts import _Keys, one_of_each_group, similar_groups
 
 
 def _set(text, width):
@@ -49,8 +50,7 @@ def test_shingles_count_as_tuples_do():
 
 
 @pytest.mark.parametrize("seed", [1, 2])
-def test_groups_match_all_pairs(spark, seed, monkeypatch):
-    monkeypatch.setattr("millrate.llm.similar_texts.FREQUENT", 6)
+def test_groups_match_all_pairs(spark, seed):
     rng = random.Random(seed)
     words = [f"w{i}" for i in range(300)]
     common = [" ".join(rng.choices(words, k=12)) for _ in range(3)]
@@ -74,8 +74,7 @@ def test_groups_match_all_pairs(spark, seed, monkeypatch):
 
 
 @pytest.mark.parametrize("percent", [50, 30])
-def test_one_frequent_word_links_small_texts(spark, percent, monkeypatch):
-    monkeypatch.setattr("millrate.llm.similar_texts.FREQUENT", 6)
+def test_one_frequent_word_links_small_texts(spark, percent):
     docs = []
     for group in "abc":
         words = [f"{group}{i}" for i in range(12)]
@@ -87,6 +86,30 @@ def test_one_frequent_word_links_small_texts(spark, percent, monkeypatch):
     assert sorted(map(tuple, similar_groups(spark, table, 1, percent).collect())) == _expected(rows, 1, percent)
 
 
+@pytest.mark.parametrize("percent", [30, 60, 75, 80, 85, 95, 99])
+def test_similar_sets_share_a_key(percent):
+    rng, keys = np.random.default_rng(percent), _Keys(percent)
+    for size in [*range(1, 60), *rng.integers(60, 900, 150), 40_000]:
+        for grow in (0, 0.5, 1):
+            # The least similar pair that still links: ``extra`` more tokens on one side, the rest exchanged.
+            extra = int(grow * (100 * size // percent - size))
+            shared = -(-percent * (2 * size + extra) // (100 + percent))
+            tokens = rng.integers(0, 1 << 64, 2 * size + extra - shared, dtype=np.uint64)
+            left, right = np.sort(tokens[:size]), np.sort(np.concatenate([tokens[size - shared : size], tokens[size:]]))
+            assert len(right) == size + extra
+            assert (left == right).all() if len(left) == len(right) == shared else len(np.intersect1d(keys.of(left), keys.of(right)))
+
+
+def test_pages_with_much_in_common(spark):
+    """Pages of shared boilerplate with some text of their own, around the limit of similarity."""
+    rng = random.Random(5)
+    common = " ".join(f"c{i}" for i in range(120))
+    docs = [common + " " + " ".join(f"p{p}x{i}" for i in range(rng.randint(5, 14))) for p in range(150)]
+    table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
+    got = sorted(map(tuple, similar_groups(spark, table, 4, 85).collect()))
+    assert got == _expected(list(enumerate(docs)), 4, 85)
+
+
 def test_document_groups(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text").collect()
     got = queries.near_copy_groups(spark, f"{data_root}/sf0.01").collect()
