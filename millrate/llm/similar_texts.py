@@ -17,8 +17,10 @@ sets counted together.
 3. Texts of different groups that meet under a key are verified too, unless their
    sizes or parity bits rule out a link.
 
-The number of classes follows from the size of the sets.  Each set takes part with
-sets of its own range of sizes and of the next.  Each token flips one of a set's 512
+The number of classes follows from the size of the sets.  Sizes fall into ranges so
+that similar sets are in one range or in two adjacent ones.  Three ranges make a
+band, and each band shares one range with the next.  Sets have keys for each band
+that their size is in, so similar sets always meet in one.  Each token flips one of a set's 512
 parity bits, so two sets differ in at least as many tokens as bits.  The bits are
 compared where two texts meet: a pair that differs in too many is never stored.
 
@@ -123,11 +125,12 @@ class _Keys:
             self.starts.append(max(last + 1, 100 * (last - 1) // self.percent + 1))
         return bisect_right(self.starts, size) - 1
 
-    def _plan(self, at: int) -> tuple[int, int]:
-        """The most tokens that similar sets of range ``at`` and the one before differ in, and the classes (0: use prefixes)."""
-        if at not in self.plans:
-            self._range(self.starts[at])
-            least, most = self.starts[max(at - 1, 0)], self.starts[at + 1] - 1
+    def _plan(self, band: int) -> tuple[int, int]:
+        """The most tokens that similar sets of a band differ in, and the number of classes (0: use prefixes)."""
+        if band not in self.plans:
+            while len(self.starts) < 2 * band + 4:
+                self._range(self.starts[-1])
+            least, most = self.starts[2 * band], self.starts[2 * band + 3] - 1
             differ = (100 - self.percent) * 2 * most // (100 + self.percent)
             classes = differ + 1
             while classes <= most / 1.5:
@@ -137,22 +140,22 @@ class _Keys:
                 if classes * (1 - empty) - 4 * spread > differ:
                     break
                 classes += 1 + classes // 50
-            self.plans[at] = differ, classes if classes <= most / 1.5 else 0
-        return self.plans[at]
+            self.plans[band] = differ, classes if classes <= most / 1.5 else 0
+        return self.plans[band]
 
     def of(self, tokens: np.ndarray) -> np.ndarray:
         """The keys of a sorted array of distinct tokens."""
         if self.percent >= 100:
             return tokens[:0]
         own, keys, prefix = self._range(len(tokens)), [tokens[:0]], 0
-        for at in (own, own + 1):
-            differ, classes = self._plan(at)
+        for band in range(max(own - 1, 0) // 2, own // 2 + 1):
+            differ, classes = self._plan(band)
             if differ and not classes:
                 prefix = len(tokens) - (self.percent * len(tokens) + 99) // 100 + 1
             elif differ:
                 held = ((tokens >> np.uint64(32)) * np.uint64(classes)) >> np.uint64(32)
                 first = np.flatnonzero(np.concatenate([[True], held[1:] != held[:-1]]))
-                salt = mixed(np.array([2 * at, 2 * at + 1], np.uint64))
+                salt = mixed(np.array([2 * band, 2 * band + 1], np.uint64))
                 keys.append(mixed(np.add.reduceat(tokens, first) + salt[0]))
                 if len(first) <= differ:
                     # Sets that agree only in classes without tokens are both this sparse.
