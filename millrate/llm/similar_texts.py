@@ -20,7 +20,7 @@ sets counted together.
 The number of classes follows from the size of the sets.  Sizes fall into ranges so
 that similar sets are in one range or in two adjacent ones.  Three ranges make a
 band, and each band shares one range with the next.  Sets have keys for each band
-that their size is in, so similar sets always meet in one.  Each token flips one of a set's 512
+that their size is in, so similar sets always meet in one.  Each token flips one of a set's 2048
 parity bits, so two sets differ in at least as many tokens as bits.  The bits are
 compared where two texts meet: a pair that differs in too many is never stored.
 
@@ -44,11 +44,11 @@ from millrate.llm.rows import ROW, keep_rows, placed, written
 from millrate.llm.shingles import mixed, shingle_set
 
 SEEDS = 4
-#: Pairs to verify are sent to every task up to this number.
-MOST_SENT = 50_000
+#: Places of texts to compare are sent to every task up to this number.
+MOST_SENT = 1_000_000
 _FACT, _SEED = 0, 1
 #: Columns that hold a set's parity bits, 64 in each.
-BITS = [f"bits_{i}" for i in range(8)]
+BITS = [f"bits_{i}" for i in range(32)]
 _LONGS = ["kind", "a", "b", "c"]
 
 
@@ -78,12 +78,14 @@ def _parity(tokens: np.ndarray) -> np.ndarray:
 def _survey(width: int):
     """Facts and smallest tokens of every text, with the share of its tokens that repeat within a stretch of texts."""
 
-    def table(kind: int, *columns) -> pa.RecordBatch:
+    def table(kind: int, *columns, bits: list | None = None) -> pa.RecordBatch:
         columns = [np.asarray(c).astype(np.int64) for c in columns]
-        return pa.record_batch([pa.array(np.full(len(columns[0]), kind)), *map(pa.array, columns)], names=_LONGS)
+        bits = pa.array(bits or [None] * len(columns[0]), pa.list_(pa.int64()))
+        return pa.record_batch([pa.array(np.full(len(columns[0]), kind)), *map(pa.array, columns), bits], names=[*_LONGS, "bits"])
 
     def flush(facts: list, seeds: list, sets: list) -> Iterator[pa.RecordBatch]:
-        yield table(_FACT, *zip(*facts))
+        *longs, bits = zip(*facts)
+        yield table(_FACT, *longs, bits=list(bits))
         if sets:
             tokens = np.sort(np.concatenate(sets))
             often = np.unique(tokens[2:][tokens[2:] == tokens[:-2]])
@@ -95,7 +97,7 @@ def _survey(width: int):
         facts, seeds, sets, seen, held = [], [], [], set(), 0
         for place, tokens in _sets(batches, width):
             node = _node(tokens)
-            facts.append((place, node, len(tokens)))
+            facts.append((place, node, len(tokens), _parity(tokens)))
             if len(tokens) and node not in seen:
                 seen.add(node)
                 first = tokens[:SEEDS].view(np.int64)
@@ -164,16 +166,13 @@ class _Keys:
 
 
 def _keyed(width: int, percent: int):
-    """Each set's size, parity bits and keys."""
+    """Each set's keys."""
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, nodes, sizes, bits, lists, seen, held = _Keys(percent), [], [], [], [], set(), 0
+        keys, nodes, lists, seen, held = _Keys(percent), [], [], set(), 0
 
         def out() -> pa.RecordBatch:
-            longs = {"node": nodes, "n": sizes} | dict(zip(BITS, np.array(bits).T))
-            return pa.record_batch(
-                {c: pa.array(v, pa.int64()) for c, v in longs.items()} | {"keys": pa.array(lists, pa.list_(pa.int64()))}
-            )
+            return pa.record_batch({"node": pa.array(nodes, pa.int64()), "keys": pa.array(lists, pa.list_(pa.int64()))})
 
         for _, tokens in _sets(batches, width):
             node = _node(tokens)
@@ -183,13 +182,11 @@ def _keyed(width: int, percent: int):
                 seen.clear()
             seen.add(node)
             nodes.append(node)
-            sizes.append(len(tokens))
-            bits.append(_parity(tokens))
             lists.append(keys.of(tokens).view(np.int64))
             held += len(lists[-1])
             if held > 200_000 or len(nodes) >= 2000:
                 yield out()
-                nodes, sizes, bits, lists, held = [], [], [], [], 0
+                nodes, lists, held = [], [], 0
         if nodes:
             yield out()
 
@@ -212,12 +209,21 @@ def _similar(width: int, percent: int):
     return similar
 
 
-def _verified(spark: SparkSession, pairs: DataFrame, texts: DataFrame, facts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those of ``pairs`` (nodes a, b) that are similar, by their whole texts."""
-    places = facts.groupBy("node").agg(F.min(ROW).alias(ROW), F.first("n").alias("n"))
-    a, b = (places.select(F.col("node").alias(x), F.col(ROW).alias(f"{ROW}_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
-    sizes = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    pairs = written(spark, pairs.distinct().join(a, "a").join(b, "b").where(sizes), "text-pairs")
+def _may_link(percent: int) -> str:
+    """Whether the sizes and parity bits of two sets, in columns ending in _a and _b, leave a link possible."""
+    different = " + ".join(f"bit_count({c}_a ^ {c}_b)" for c in BITS)
+    return f"""100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)
+        AND {100 + percent} * ({different}) <= {100 - percent} * (n_a + n_b)"""
+
+
+def _verified(spark: SparkSession, pairs: DataFrame, texts: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (nodes a, b) that are similar, by their whole texts.
+
+    Texts are fetched only for pairs that sizes and parity bits leave open.
+    """
+    a, b = (sets.select(F.col("node").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in sets.columns if c != "node")) for x in "ab")
+    pairs = pairs.distinct().join(a, "a").join(b, "b").where(_may_link(percent))
+    pairs = written(spark, pairs.select("a", "b", f"{ROW}_a", f"{ROW}_b"), "text-pairs")
     small = pairs.count() <= MOST_SENT
     for x in "ba":
         side = texts.select(F.col(ROW).alias(f"{ROW}_{x}"), F.col("text").alias(f"text_{x}"))
@@ -234,37 +240,45 @@ def _across(keyed: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
     ``sets`` gives each node's size ``n`` and parity bits.
     """
-    rows = keyed.select("key", "node", "label").join(sets, "node")
+    rows = keyed.select("key", "node", "label").join(sets.drop(ROW), "node")
     a, b = (rows.select("key", *(F.col(c).alias(f"{c}_{x}") for c in rows.columns if c != "key")) for x in "ab")
-    different = " + ".join(f"bit_count({c}_a ^ {c}_b)" for c in BITS)
-    may_link = f"""label_a < label_b AND 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)
-        AND {100 + percent} * ({different}) <= {100 - percent} * (n_a + n_b)"""
-    return a.join(b, "key").where(may_link).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+    return a.join(b, "key").where(f"label_a < label_b AND {_may_link(percent)}").select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+
 
+def _unsettled(spark: SparkSession, texts: DataFrame, first: DataFrame, width: int, percent: int) -> DataFrame:
+    """Rows (key, node, label) whose key occurs under several labels.
 
-def _unsettled(spark: SparkSession, keyed: DataFrame) -> DataFrame:
-    """Rows (key, node, label) whose key occurs under several labels."""
+    Similar texts share many keys.  Of the keys that the same nodes have, one is
+    enough for all of them to meet.
+    """
+    keys = written(spark, texts.mapInArrow(_keyed(width, percent), "node long, keys array<long>"), "set-keys")
+    keyed = keys.join(first, "node", "left").select("node", F.coalesce("label", "node").alias("label"), F.explode("keys").alias("key"))
     labels = keyed.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"))
     open_keys = written(spark, labels.where("low < high").select("key"), "open-keys")
-    return written(spark, keyed.join(open_keys, "key"), "open-sets")
+    # A node may come from several tasks, but counts once among the holders of a key.
+    open_sets = keyed.join(open_keys, "key").distinct()
+    open_sets = written(spark, open_sets, "open-sets")
+    holders = open_sets.groupBy("key").agg(
+        F.count("*").alias("n"), F.expr("bit_xor(xxhash64(node))").alias("x"), F.expr("bit_xor(xxhash64(node, 1))").alias("y")
+    )
+    needed = written(spark, holders.groupBy("n", "x", "y").agg(F.min("key").alias("key")).select("key"), "needed-keys")
+    return open_sets.join(needed, "key")
 
 
 def _groups(spark: SparkSession, docs: DataFrame, doc_id: str, text: str, width: int, percent: int) -> DataFrame:
     texts = placed(docs, text=F.col(f"`{text}`"))
-    survey = written(spark, texts.mapInArrow(_survey(width), "kind long, a long, b long, c long"), "shingle-survey")
-    facts = survey.where(f"kind = {_FACT}").select(F.col("a").alias(ROW), F.col("b").alias("node"), F.col("c").alias("n"))
+    survey = written(spark, texts.mapInArrow(_survey(width), "kind long, a long, b long, c long, bits array<long>"), "shingle-survey")
+    facts = survey.where(f"kind = {_FACT}").select(F.col("a").alias(ROW), F.col("b").alias("node"), F.col("c").alias("n"), "bits")
+    bits = [F.get("bits", F.lit(i)).alias(c) for i, c in enumerate(BITS)]
+    sets = written(spark, facts.where("n > 0").select("node", ROW, "n", *bits).dropDuplicates(["node"]), "sets")
+    facts = facts.drop("bits")
     seeds = survey.where(f"kind = {_SEED}").groupBy(F.col("a").alias("node"), F.col("b").alias("token")).agg(F.max("c").alias("share"))
     hubs = seeds.groupBy("token").agg(F.max(F.struct("share", "node"))["node"].alias("hub"), F.count("*").alias("n")).where("n > 1")
     stars = seeds.join(written(spark, hubs, "hubs"), "token").where("node != hub")
-    links = _verified(spark, stars.select(F.col("hub").alias("a"), F.col("node").alias("b")), texts, facts, width, percent)
+    links = _verified(spark, stars.select(F.col("hub").alias("a"), F.col("node").alias("b")), texts, sets, width, percent)
     first = components(spark, links)
-
-    longs = ", ".join(f"{c} long" for c in BITS)
-    keys = written(spark, texts.mapInArrow(_keyed(width, percent), f"node long, n long, {longs}, keys array<long>"), "set-keys")
-    sets = keys.select("node", "n", *BITS).dropDuplicates(["node"])
-    keyed = keys.join(first, "node", "left").select("node", F.coalesce("label", "node").alias("label"), F.explode("keys").alias("key"))
-    pairs = _across(_unsettled(spark, keyed), sets, percent)
-    links = links.union(_verified(spark, pairs, texts, facts, width, percent))
+    pairs = _across(_unsettled(spark, texts, first, width, percent), sets, percent)
+    links = links.union(_verified(spark, pairs, texts, sets, width, percent))
 
     labels = components(spark, links)
     rows = facts.join(labels, "node", "left").select(ROW, "n", F.coalesce("label", "node").alias("label"))

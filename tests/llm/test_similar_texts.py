@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from millrate.llm import queries
 from millrate.operators.components import components
 from millrate.llm.shingles import shingle_set, word_hashes
-from millrate.llm.similar_texts import _Keys, one_of_each_group, similar_groups
+from millrate.llm.rows import placed
+from millrate.llm.similar_texts import _Keys, _unsettled, one_of_each_group, similar_groups
 
 
 def _set(text, width):
@@ -110,6 +111,14 @@ def test_pages_with_much_in_common(spark):
     assert got == _expected(list(enumerate(docs)), 4, 85)
 
 
+def test_texts_with_many_common_keys_meet_once(spark):
+    words = [f"w{i}" for i in range(400)]
+    docs = spark.createDataFrame([(" ".join(words),), (" ".join([*words, "x"]),)], "text string")
+    alone = spark.createDataFrame([], "node long, label long")
+    rows = _unsettled(spark, placed(docs, text=F.col("text")), alone, 5, 80).collect()
+    assert len(rows) == 2 and len({r["key"] for r in rows}) == 1
+
+
 def test_document_groups(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text").collect()
     got = queries.near_copy_groups(spark, f"{data_root}/sf0.01").collect()
