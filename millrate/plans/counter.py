@@ -63,8 +63,9 @@ def near_addresses(spark: SparkSession, slips: DataFrame, address: DataFrame) ->
     known = pairs.groupBy("text").agg(F.count("*").alias("folios"), F.min("folio").alias("folio"))
     known = known.withColumnRenamed("text", "known")
     written = slips.select("text").distinct()
+    # A text has up to hundreds of keys, so neither side is small enough to be sent whole to every task.
     met = written.select("text", F.explode(_keys(F.col("text"), [END + i for i in range(-MOST_ERRORS, MOST_ERRORS + 1)])).alias("key")).join(
-        known.select("known", F.explode(_keys(F.col("known"), [END])).alias("key")), "key"
+        known.select("known", F.explode(_keys(F.col("known"), [END])).alias("key")).hint("merge"), "key"
     )
     distance = F.levenshtein("text", "known", MOST_ERRORS)
     near = met.select("text", "known").distinct().withColumn("distance", distance).where("distance >= 0")

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import random
+import re
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from millrate import session
 from millrate.plans import counter, lineages, revenue, trends
 from millrate.session import fresh_dir
+from tests.conftest import plan_text
 
 ROLL = "folio string, tax_assessment_year int, tax_paid double, current_land_value double, zone_category string"
 
@@ -150,3 +153,19 @@ def test_estimates_lie_close_to_sql(spark, data_root, folder):
             *found, estimate = ((x if x is not None else -1.0) for x in got[key])
             assert found == pytest.approx(exact, rel=1e-9), key
             assert estimate == pytest.approx(last, rel=1e-9 if n_keys == 2 else 0.05)
+
+
+def test_keys_of_addresses_are_not_sent_to_every_task(spark, monkeypatch):
+    """Each text has many keys, so even a small table of texts has a large one of keys."""
+    plans = []
+
+    def saved(spark, table, name):
+        plans.append(plan_text(table))
+        return session.saved(spark, table, name)
+
+    monkeypatch.setattr(counter, "saved", saved)
+    known = spark.createDataFrame([("1", "MAIN ST V5K0A1")], "folio string, text string")
+    slips = spark.createDataFrame([("MAIN ST V5K0A2",)], "text string")
+    assert [tuple(r) for r in counter.near_addresses(spark, slips, known).collect()] == [("MAIN ST V5K0A2", 1, 1, "1")]
+    joins = re.findall(r"\(\d+\) (\w+Join)[^\n]*\nLeft keys \[1\]: \[key#", plans[0])
+    assert joins and set(joins) == {"SortMergeJoin"}
