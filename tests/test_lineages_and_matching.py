@@ -164,8 +164,9 @@ def test_keys_of_addresses_are_not_sent_to_every_task(spark, monkeypatch):
         return session.saved(spark, table, name)
 
     monkeypatch.setattr(counter, "saved", saved)
-    known = spark.createDataFrame([("1", "MAIN ST V5K0A1")], "folio string, text string")
-    slips = spark.createDataFrame([("MAIN ST V5K0A2",)], "text string")
+    # Read from files, the tables are known to be small.
+    known = session.saved(spark, spark.createDataFrame([("1", "MAIN ST V5K0A1")], "folio string, text string"), "known")
+    slips = session.saved(spark, spark.createDataFrame([("MAIN ST V5K0A2",)], "text string"), "slips")
     assert [tuple(r) for r in counter.near_addresses(spark, slips, known).collect()] == [("MAIN ST V5K0A2", 1, 1, "1")]
     joins = re.findall(r"\(\d+\) (\w+Join)[^\n]*\nLeft keys \[1\]: \[key#", plans[0])
     assert joins and set(joins) == {"SortMergeJoin"}
