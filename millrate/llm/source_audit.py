@@ -34,7 +34,8 @@ UNIT = 1_000_000_000
 SMOOTHING = 5
 #: Open chunks are sent to every task up to this number; beyond it they are joined over a shuffle.
 MOST_SENT = 2_000_000
-_STRETCH_BYTES = 48 << 20
+_STRETCH_BYTES = 2 << 20
+_HELD_ROWS = 1_000_000
 _TILE = 256
 _BLOCK_ROWS = 100_000
 _LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -51,31 +52,48 @@ def _stretches(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
         at = end
 
 
-def _count_chunks(stretch_bytes: int):
+def _count_chunks(stretch_bytes: int, held_rows: int):
+    def added_up(held: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(held).group_by(["group", "chunk"], use_threads=False).aggregate([("docs", "sum"), ("n", "sum")])
+        return sums.rename_columns(["group", "chunk", "docs", "n"])
+
+    def named(sums: pa.Table, groups: dict[tuple[str, str], int]) -> Iterator[pa.RecordBatch]:
+        langs, sources = (pa.array(c, pa.string()) for c in zip(*groups))
+        for rows in sums.to_batches(max_chunksize=50_000):
+            columns = [langs.take(rows["group"]), sources.take(rows["group"]), rows["chunk"], rows["docs"], rows["n"]]
+            yield pa.record_batch(columns, names=["lang", "source", "chunk", "docs", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each document's chunks, counted and then added up by language and source."""
+        """Each document's chunks, counted and then added up by language and source.
+
+        Only a short stretch of text is cut up at a time.  Its sums are held and
+        added to those of later stretches, up to a number of rows.
+        """
+        groups: dict[tuple[str, str], int] = {}
+        held: list[pa.Table] = []
         for part in (p for b in batches for p in _stretches(b, stretch_bytes)):
+            names = zip(part["lang"].to_pylist(), part["source"].to_pylist())
+            group = np.array([groups.setdefault(name, len(groups)) for name in names], np.int32)
             chunks = pc.split_pattern_regex(part["text"], SPACE)
-            rows = np.repeat(np.arange(len(part)), pc.list_value_length(chunks).to_numpy(zero_copy_only=False))
+            rows = np.repeat(np.arange(len(part), dtype=np.int32), pc.list_value_length(chunks).to_numpy(zero_copy_only=False))
             per_document = (
                 pa.table({"row": rows, "chunk": chunks.flatten()})
                 .group_by(["row", "chunk"], use_threads=False)
                 .aggregate([([], "count_all")])
             )
-            row = per_document["row"]
             by_source = (
-                pa.table(
-                    {
-                        "lang": part["lang"].take(row.combine_chunks()),
-                        "source": part["source"].take(row.combine_chunks()),
-                        "chunk": per_document["chunk"],
-                        "n": per_document["count_all"],
-                    }
-                )
-                .group_by(["lang", "source", "chunk"], use_threads=False)
+                pa.table({"group": group[per_document["row"].to_numpy()], "chunk": per_document["chunk"], "n": per_document["count_all"]})
+                .group_by(["group", "chunk"], use_threads=False)
                 .aggregate([("n", "count"), ("n", "sum")])
             )
-            yield from by_source.rename_columns(["lang", "source", "chunk", "docs", "n"]).to_batches(max_chunksize=50_000)
+            held.append(by_source.rename_columns(["group", "chunk", "docs", "n"]))
+            if sum(map(len, held)) > held_rows:
+                held = [added_up(held)]
+                if len(held[0]) > held_rows // 2:
+                    yield from named(held[0], groups)
+                    groups, held = {}, []
+        if held:
+            yield from named(added_up(held), groups)
 
     return count
 
@@ -88,7 +106,7 @@ def _terms(chunk: Column) -> Column:
 def _kept_terms(spark: SparkSession, docs: DataFrame, least_docs: int) -> DataFrame:
     """Occurrences ``n`` of each kept term (lang, source, term)."""
     counted = docs.select("lang", "source", "text").mapInArrow(
-        _count_chunks(_STRETCH_BYTES), "lang string, source string, chunk string, docs long, n long"
+        _count_chunks(_STRETCH_BYTES, _HELD_ROWS), "lang string, source string, chunk string, docs long, n long"
     )
     # Rows meet by chunk, so the sums, the distinct chunks and their terms need no other shuffle.
     sums = counted.where("chunk != ''").repartition("chunk").groupBy("chunk", "lang", "source").agg(
