@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrate.llm.rows import ROW, keep_rows, placed, written
+from millrate.session import saved_alone
 
 BLOCK_BYTES = 16384
 _RUNS_PER_TASK = 1 << 32
@@ -115,9 +116,12 @@ def _identities(spark: SparkSession, texts: DataFrame, block_bytes: int) -> Data
 
 
 def _copies(spark: SparkSession, docs: DataFrame, doc_id: str, text: str, block_bytes: int) -> DataFrame:
-    names = _identities(spark, placed(docs, text=docs[f"`{text}`"]), block_bytes)
-    sha = F.sha2(F.coalesce(docs[f"`{text}`"], F.lit("")).cast("binary"), 256)
-    rows = written(spark, placed(docs, doc_id=docs[f"`{doc_id}`"], text_sha256=sha).join(names, ROW), "copies")
+    def named() -> DataFrame:
+        names = _identities(spark, placed(docs, text=docs[f"`{text}`"]), block_bytes)
+        sha = F.sha2(F.coalesce(docs[f"`{text}`"], F.lit("")).cast("binary"), 256)
+        return placed(docs, doc_id=docs[f"`{doc_id}`"], text_sha256=sha).join(names, ROW)
+
+    rows = saved_alone(spark, named, "copies")
     groups = rows.groupBy("level", "name").agg(
         F.max(F.struct("doc_id", ROW)).alias("keep"), F.count("*").alias("group_size")
     )

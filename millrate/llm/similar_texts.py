@@ -42,6 +42,7 @@ from pyspark.sql import functions as F
 from millrate.operators.components import components
 from millrate.llm.rows import ROW, keep_rows, placed, written
 from millrate.llm.shingles import mixed, shingle_set
+from millrate.session import saved_alone
 
 SEEDS = 4
 #: Places of texts to compare are sent to every task up to this number.
@@ -265,7 +266,8 @@ def _unsettled(spark: SparkSession, texts: DataFrame, first: DataFrame, width: i
     return open_sets.join(needed, "key")
 
 
-def _groups(spark: SparkSession, docs: DataFrame, doc_id: str, text: str, width: int, percent: int) -> DataFrame:
+def _labelled(spark: SparkSession, docs: DataFrame, doc_id: str, text: str, width: int, percent: int) -> DataFrame:
+    """``ROW``, doc_id, number of shingles ``n`` and the group's ``label`` for each row."""
     texts = placed(docs, text=F.col(f"`{text}`"))
     survey = written(spark, texts.mapInArrow(_survey(width), "kind long, a long, b long, c long, bits array<long>"), "shingle-survey")
     facts = survey.where(f"kind = {_FACT}").select(F.col("a").alias(ROW), F.col("b").alias("node"), F.col("c").alias("n"), "bits")
@@ -282,8 +284,11 @@ def _groups(spark: SparkSession, docs: DataFrame, doc_id: str, text: str, width:
 
     labels = components(spark, links)
     rows = facts.join(labels, "node", "left").select(ROW, "n", F.coalesce("label", "node").alias("label"))
-    rows = rows.join(placed(docs, doc_id=F.col(f"`{doc_id}`")), ROW)
-    rows = written(spark, rows, "similar-rows")
+    return rows.join(placed(docs, doc_id=F.col(f"`{doc_id}`")), ROW)
+
+
+def _groups(spark: SparkSession, docs: DataFrame, doc_id: str, text: str, width: int, percent: int) -> DataFrame:
+    rows = saved_alone(spark, lambda: _labelled(spark, docs, doc_id, text, width, percent), "similar-rows")
     ids = written(spark, rows.where("n > 0").groupBy("label").agg(F.min(F.struct("doc_id", ROW)).alias("first")), "similar-groups")
     own = F.when(F.col("n") > 0, F.col("first"))
     return rows.join(ids, "label", "left").select(
