@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from millrate.session import saved
 
+#: With more links than this, least neighbours are joined over a shuffle, not sent to every task.
+MOST_SENT = 10_000
+
 
 def components(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """``node`` and ``label``, its component's least node, for each node of ``edges`` (a, b) that isn't the least.
@@ -21,16 +24,18 @@ def components(spark: SparkSession, edges: DataFrame) -> DataFrame:
         table = saved(spark, pairs.where("a > b").distinct(), "components")
         return table, tuple(table.agg(F.count("*"), F.expr("bit_xor(xxhash64(a, b))")).first())
 
-    def least(pairs: DataFrame) -> DataFrame:
-        return saved(spark, pairs.groupBy("a").agg(F.min("b").alias("least")), "neighbours")
+    def least(pairs: DataFrame, links: int) -> DataFrame:
+        found = saved(spark, pairs.groupBy("a").agg(F.min("b").alias("least")), "neighbours")
+        # Spark judges a table by its compressed files, which are far smaller than its rows in memory.
+        return found.hint("merge") if links > MOST_SENT else found
 
     table, state = state_of(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")))
     while state[0]:
         both = table.union(table.select("b", "a"))
-        to = both.join(least(both), "a")
+        to = both.join(least(both, state[0]), "a")
         large = to.where("b > a").select(F.col("b").alias("a"), F.least("a", "least").alias("b"))
-        table, _ = state_of(large)
-        to = table.join(least(table), "a")
+        table, (links, _) = state_of(large)
+        to = table.join(least(table, links), "a")
         small = to.select(F.col("b").alias("a"), F.col("least").alias("b")).union(to.select("a", "least"))
         table, after = state_of(small)
         if after == state:

@@ -23,7 +23,8 @@ def write_properties(tax: DataFrame, changes: DataFrame, path: str) -> None:
     paid = tax.where("folio != ''").groupBy("folio").agg(F.sum("tax_paid").alias("total_tax_paid"), F.count("*").alias("payment_rows"))
     named = changes.select(F.explode(F.array("old_folio", "new_folio")).alias("folio")).where("folio != ''").distinct()
     folios = paid.join(named, "folio", "full").fillna(0, ["payment_rows"])
-    found = folios.join(labels, "folio", "left").withColumn("property", F.coalesce("property", "folio"))
+    # The folios are already dealt out by folio, so their properties go there and not to every task.
+    found = folios.join(labels.hint("merge"), "folio", "left").withColumn("property", F.coalesce("property", "folio"))
     found.select("folio", "property", "total_tax_paid", "payment_rows").write.parquet(path)
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrate import session
+from millrate.operators import components
 from millrate.plans import counter, lineages, revenue, trends
 from millrate.session import fresh_dir
 from tests.conftest import plan_text
@@ -170,3 +171,18 @@ def test_keys_of_addresses_are_not_sent_to_every_task(spark, monkeypatch):
     assert [tuple(r) for r in counter.near_addresses(spark, slips, known).collect()] == [("MAIN ST V5K0A2", 1, 1, "1")]
     joins = re.findall(r"\(\d+\) (\w+Join)[^\n]*\nLeft keys \[1\]: \[key#", plans[0])
     assert joins and set(joins) == {"SortMergeJoin"}
+
+
+def test_neighbours_of_many_folios_are_not_sent_to_every_task(spark, monkeypatch):
+    """The files of so many links are small, but their rows in memory aren't."""
+    plans = []
+
+    def saved(spark, table, name):
+        plans.append(plan_text(table))
+        return session.saved(spark, table, name)
+
+    monkeypatch.setattr(components, "saved", saved)
+    links = spark.range(20_000).selectExpr("concat('a', id) AS a", "concat('b', id) AS b")
+    got = components.components(spark, links)
+    assert got.where("concat('a', substring(node, 2)) = label").count() == 20_000
+    assert {j for p in plans for j in re.findall(r"\w+Join\b", p)} == {"SortMergeJoin"}
