@@ -1,15 +1,9 @@
 """Compare what words the sources of each language use, and name the words that set a source apart.
 
-Texts are cut into chunks at white space.  Each task counts chunks per document
-and adds the counts up by source, so only one row per source and chunk is
-shuffled.  Every distinct chunk of the corpus is then cut into terms once, and
-its terms take over its counts.
-
-A term's occurrences are the sum over its chunks.  Its documents aren't: one
-document may hold ``word`` and ``Word,``.  They are at least those of the
-term's most frequent chunk in each source, and at most the sum.  Where the
-least number of documents that keeps a term lies between the two, the distinct
-documents are counted.
+Texts are cut into terms once, a short stretch at a time, on whole arrays of
+bytes.  Each task counts the terms of every document and adds the counts up by
+source, so one row per source and term is shuffled.  A document lies in one
+task, so the numbers of documents that hold a term add up exactly.
 """
 
 from __future__ import annotations
@@ -22,23 +16,21 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millrate.llm.rows import ROW, placed, written
+from millrate.llm.rows import placed, written
 
-#: ASCII white space, where no term goes on.
-SPACE = r"[\x20\x09-\x0D]+"
-#: Runs of ASCII letters and of all characters beyond ASCII.
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+#: Bytes that belong to a term: ASCII letters and all characters beyond ASCII.
+IN_TERM = np.ones(256, bool)
+IN_TERM[:128] = [chr(i).isalpha() for i in range(128)]
 #: Shares are whole numbers of this unit.
 UNIT = 1_000_000_000
 #: Added to every count, so that a term a source lacks still has a share.
 SMOOTHING = 5
-#: Open chunks are sent to every task up to this number; beyond it they are joined over a shuffle.
-MOST_SENT = 2_000_000
+#: Totals of sources are sent to every task up to this number of sources.
+MOST_SENT = 100_000
 _STRETCH_BYTES = 2 << 20
 _HELD_ROWS = 1_000_000
 _TILE = 256
 _BLOCK_ROWS = 100_000
-_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
 def _stretches(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
@@ -52,41 +44,56 @@ def _stretches(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
         at = end
 
 
-def _count_chunks(stretch_bytes: int, held_rows: int):
+def _terms(texts: pa.StringArray) -> tuple[np.ndarray, pa.StringArray]:
+    """All terms of the texts in order, A-Z in lower case, and the number of the text that each is from."""
+    lower = pc.ascii_lower(texts)
+    _, ends, data = lower.buffers()
+    ends = np.frombuffer(ends, np.int32)[lower.offset : lower.offset + len(lower) + 1]
+    data = np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]]
+    ends = ends - ends[0]
+    inside = IN_TERM[data]
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    begins = ends[:-1][ends[:-1] < len(data)]
+    first[begins] = inside[begins]  # no term goes on from one text into the next
+    starts = np.flatnonzero(first)
+    offsets = np.concatenate([[0], np.cumsum(inside, dtype=np.int32)])[np.append(starts, len(data))].astype(np.int32)
+    terms = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(data[inside]))
+    return (np.searchsorted(ends, starts, "right") - 1).astype(np.int32), terms
+
+
+def _count_chunks(chunk_bytes: int, held_rows: int):
     def added_up(held: list[pa.Table]) -> pa.Table:
-        sums = pa.concat_tables(held).group_by(["group", "chunk"], use_threads=False).aggregate([("docs", "sum"), ("n", "sum")])
-        return sums.rename_columns(["group", "chunk", "docs", "n"])
+        sums = pa.concat_tables(held).group_by(["group", "term"], use_threads=False).aggregate([("docs", "sum"), ("n", "sum")])
+        return sums.rename_columns(["group", "term", "docs", "n"])
 
     def named(sums: pa.Table, groups: dict[tuple[str, str], int]) -> Iterator[pa.RecordBatch]:
         langs, sources = (pa.array(c, pa.string()) for c in zip(*groups))
         for rows in sums.to_batches(max_chunksize=50_000):
-            columns = [langs.take(rows["group"]), sources.take(rows["group"]), rows["chunk"], rows["docs"], rows["n"]]
-            yield pa.record_batch(columns, names=["lang", "source", "chunk", "docs", "n"])
+            columns = [langs.take(rows["group"]), sources.take(rows["group"]), rows["term"], rows["docs"], rows["n"]]
+            yield pa.record_batch(columns, names=["lang", "source", "term", "docs", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each document's chunks, counted and then added up by language and source.
+        """Each document's terms, counted and then added up by language and source.
 
-        Only a short stretch of text is cut up at a time.  Its sums are held and
-        added to those of later stretches, up to a number of rows.
+        Only a short chunk of the texts is cut up at a time.  Its sums are held
+        and added to those of later chunks, up to a number of rows.
         """
         groups: dict[tuple[str, str], int] = {}
         held: list[pa.Table] = []
-        for part in (p for b in batches for p in _stretches(b, stretch_bytes)):
+        for part in (p for b in batches for p in _stretches(b, chunk_bytes)):
             names = zip(part["lang"].to_pylist(), part["source"].to_pylist())
             group = np.array([groups.setdefault(name, len(groups)) for name in names], np.int32)
-            chunks = pc.split_pattern_regex(part["text"], SPACE)
-            rows = np.repeat(np.arange(len(part), dtype=np.int32), pc.list_value_length(chunks).to_numpy(zero_copy_only=False))
-            per_document = (
-                pa.table({"row": rows, "chunk": chunks.flatten()})
-                .group_by(["row", "chunk"], use_threads=False)
-                .aggregate([([], "count_all")])
-            )
-            by_source = (
-                pa.table({"group": group[per_document["row"].to_numpy()], "chunk": per_document["chunk"], "n": per_document["count_all"]})
-                .group_by(["group", "chunk"], use_threads=False)
-                .aggregate([("n", "count"), ("n", "sum")])
-            )
-            held.append(by_source.rename_columns(["group", "chunk", "docs", "n"]))
+            rows, terms = _terms(part["text"])
+            terms = terms.dictionary_encode()
+            size = max(len(terms.dictionary), 1)
+            # Pairs as single numbers: row * size + term, then group * size + term.
+            pairs, n = np.unique(rows * np.int64(size) + terms.indices.to_numpy(), return_counts=True)
+            pairs = group[pairs // size] * np.int64(size) + pairs % size
+            sums = pa.table({"pair": pairs, "n": n}).group_by("pair", use_threads=False).aggregate([("n", "count"), ("n", "sum")])
+            pairs = sums["pair"].to_numpy()
+            columns = [pa.array((pairs // size).astype(np.int32)), terms.dictionary.take(pa.array(pairs % size)), sums["n_count"], sums["n_sum"]]
+            held.append(pa.table(columns, names=["group", "term", "docs", "n"]))
             if sum(map(len, held)) > held_rows:
                 held = [added_up(held)]
                 if len(held[0]) > held_rows // 2:
@@ -98,44 +105,15 @@ def _count_chunks(stretch_bytes: int, held_rows: int):
     return count
 
 
-def _terms(chunk: Column) -> Column:
-    """The terms of a chunk, sorted, A-Z in lower case."""
-    return F.sort_array(F.regexp_extract_all(F.translate(chunk, _LETTERS, _LETTERS.lower()), F.lit(TERM), F.lit(0)))
-
-
-def _kept_terms(spark: SparkSession, docs: DataFrame, least_docs: int) -> DataFrame:
+def _kept_terms(docs: DataFrame, least_docs: int) -> DataFrame:
     """Occurrences ``n`` of each kept term (lang, source, term)."""
     counted = docs.select("lang", "source", "text").mapInArrow(
-        _count_chunks(_STRETCH_BYTES, _HELD_ROWS), "lang string, source string, chunk string, docs long, n long"
-    )
-    # Rows meet by chunk, so the sums, the distinct chunks and their terms need no other shuffle.
-    sums = counted.where("chunk != ''").repartition("chunk").groupBy("chunk", "lang", "source").agg(
-        F.sum("docs").alias("docs"), F.sum("n").alias("n")
-    )
-    chunks = sums.groupBy("chunk").agg(F.collect_list(F.struct("lang", "source", "docs", "n")).alias("uses"))
-    chunks = written(spark, chunks.withColumn("terms", _terms(F.col("chunk"))).where("size(terms) > 0"), "chunks")
-
-    # The terms of a chunk are sorted: one that occurs twice counts twice, but its documents once.
-    marked = F.transform("terms", lambda t, i: F.struct(t.alias("term"), ((i == 0) | (F.get("terms", i - 1) != t)).alias("first")))
-    uses = chunks.select("uses", F.explode(marked).alias("t")).select("t.*", F.explode("uses").alias("use"))
-    terms = uses.groupBy("use.lang", "use.source", "term").agg(
-        F.sum("use.n").alias("n"), F.max("use.docs").alias("low"), F.sum(F.when(F.col("first"), F.col("use.docs"))).alias("high")
+        _count_chunks(_STRETCH_BYTES, _HELD_ROWS), "lang string, source string, term string, docs long, n long"
     )
-    terms = written(spark, terms, "terms")
-    bounds = terms.groupBy("lang", "term").agg(F.sum("low").alias("low"), F.sum("high").alias("high"))
-    bounds = written(spark, bounds.where(F.col("high") >= least_docs), "frequent-terms")
-
-    unsure = bounds.where(F.col("low") < least_docs).select("lang", "term")
-    of_unsure = chunks.select("chunk", F.explode(F.array_distinct("terms")).alias("term"), F.array_distinct("uses.lang").alias("lang"))
-    of_unsure = of_unsure.withColumn("lang", F.explode("lang")).join(unsure, ["lang", "term"])
-    of_unsure = written(spark, of_unsure, "unsure-chunks")
-    if of_unsure.count() <= MOST_SENT:
-        of_unsure = F.broadcast(of_unsure)
-    words = docs.select(ROW, "lang", F.explode(F.array_distinct(F.split("text", SPACE))).alias("chunk"))
-    found = words.join(of_unsure, ["lang", "chunk"]).select(ROW, "lang", "term").distinct()
-    found = found.groupBy("lang", "term").count().where(F.col("count") >= least_docs)
-    kept = bounds.where(F.col("low") >= least_docs).select("lang", "term").union(found.select("lang", "term"))
-    return terms.join(kept, ["lang", "term"]).select("lang", "source", "term", "n")
+    # Rows meet by term, so neither the sums nor the documents of a language need another shuffle.
+    sums = counted.repartition("term").groupBy("term", "lang", "source").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
+    of_lang = F.sum("docs").over(Window.partitionBy("term", "lang"))
+    return sums.withColumn("docs", of_lang).where(F.col("docs") >= least_docs).select("lang", "source", "term", "n")
 
 
 def _share(n: str, total: str, terms: str) -> Column:
@@ -230,7 +208,7 @@ def compare_sources(
     count as documents of their own.  An empty table gives no rows.
     """
     rows = placed(docs, **{n: F.coalesce(F.col(f"`{c}`"), F.lit("")) for n, c in (("lang", lang), ("source", source), ("text", text))})
-    kept = written(spark, _kept_terms(spark, rows, least_docs), "kept-terms")
+    kept = written(spark, _kept_terms(rows, least_docs), "kept-terms")
     of_lang = kept.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"))
     langs = of_lang.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
     totals = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
@@ -243,6 +221,8 @@ def compare_sources(
         }
     )
     groups = written(spark, groups, "sources")
+    if groups.count() <= MOST_SENT:
+        groups = F.broadcast(groups)
 
     shares = kept.join(groups, ["lang", "source"]).join(of_lang, ["lang", "term"])
     more = (_share("n", "total", "terms") - _share("lang_n", "lang_total", "terms")).alias("value")
