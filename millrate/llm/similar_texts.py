@@ -40,7 +40,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrate.operators.components import components
-from millrate.llm.rows import ROW, keep_rows, placed, written
+from millrate.llm.rows import ROW, keep_rows, placed, small_batches, written
 from millrate.llm.shingles import mixed, shingle_set
 from millrate.session import saved_alone
 
@@ -288,7 +288,8 @@ def _labelled(spark: SparkSession, docs: DataFrame, doc_id: str, text: str, widt
 
 
 def _groups(spark: SparkSession, docs: DataFrame, doc_id: str, text: str, width: int, percent: int) -> DataFrame:
-    rows = saved_alone(spark, lambda: _labelled(spark, docs, doc_id, text, width, percent), "similar-rows")
+    with small_batches(spark):
+        rows = saved_alone(spark, lambda: _labelled(spark, docs, doc_id, text, width, percent), "similar-rows")
     ids = written(spark, rows.where("n > 0").groupBy("label").agg(F.min(F.struct("doc_id", ROW)).alias("first")), "similar-groups")
     own = F.when(F.col("n") > 0, F.col("first"))
     return rows.join(ids, "label", "left").select(

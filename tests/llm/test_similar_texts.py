@@ -9,10 +9,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from millrate.llm import queries
+from millrate.llm import queries, similar_texts
 from millrate.operators.components import components
 from millrate.llm.shingles import shingle_set, word_hashes
-from millrate.llm.rows import placed
+from millrate.llm.rows import BATCH_ROWS, placed
 from millrate.llm.similar_texts import _Keys, _unsettled, one_of_each_group, similar_groups
 
 
@@ -119,6 +119,24 @@ def test_texts_with_many_common_keys_meet_once(spark):
     assert len(rows) == 2 and len({r["key"] for r in rows}) == 1
 
 
+def test_texts_reach_python_a_few_at_a_time(spark, monkeypatch):
+    survey, setting = similar_texts._survey, "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+    def watched(width):
+        def few(batches):
+            for batch in batches:
+                assert batch.num_rows <= BATCH_ROWS
+                yield batch
+
+        return lambda batches: survey(width)(few(batches))
+
+    monkeypatch.setattr(similar_texts, "_survey", watched)
+    usual = spark.conf.get(setting)
+    docs = spark.range(0, 3 * BATCH_ROWS, 1, 1).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    assert similar_groups(spark, docs).where("doc_id = component_id").count() == 3 * BATCH_ROWS
+    assert spark.conf.get(setting) == usual
+
+
 def test_document_groups(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text").collect()
     got = queries.near_copy_groups(spark, f"{data_root}/sf0.01").collect()
