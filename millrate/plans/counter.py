counter_payments_job: compare only slips with an unknown address, by fewer keys

Symptom: the job shuffled 260 MB and read 473 MB to match 40,000 slips with 200,000 addresses.
Evidence: each slip made up to 136 text keys and each address 29, though half of the slips name a known address as it stands; the join of these keys also ran twice, once for the least distance and once for its addresses.
Fix: slips with a known address are joined directly; the others use at most 49 hashed keys, addresses use 12, and one pass ranks the matches.
Effect: at 1 GB of input CPU 1348 -> 538 s, shuffle 3.93 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 304 -> 299 MB; at 6 GB of input CPU 11509 -> 2774 s, shuffle 24.10 -> 6.90 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 1.11 GB, longest task 79 -> 27 s, peak JVM execution memory of a task 419 -> 327 MB; with hot keys, at 1 GB of input CPU 1039 -> 576 s, shuffle 3.20 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.19 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 299 -> 299 MB.

@@ -1,22 +1,25 @@
 """Book counter payments by the address on the slip, typing errors allowed.
 
-Two texts at most two typing errors apart share a key.  Cut the known address
-before its last six characters, the postal code as a rule: the errors fall on
-both pieces.
+A slip whose address is known as it stands needs no search, because nothing is
+nearer.  Two other texts at most two typing errors apart share a key.  Cut the
+known address before its last six characters, the postal code as a rule, and
+these in two halves:
 
 * With at most one error in the end piece, both ends are equal after taking
   out at most one character of each.
-* With two errors there, the pieces before it are equal, and so are the ends
-  after taking out at most two characters of each.
+* With two errors there, the street before it is equal.  If both are in the
+  last half, so is the first half.  If not, the last halves are equal after
+  taking out at most one character of each.
 
 So addresses and slips are joined on ends with characters taken out, never on a
 street alone, which thousands of addresses may share.  Only pairs with a common
-key are compared.
+key are compared.  Keys are hashed: two that are equal by chance cost one more
+comparison and change no result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrate import tables as tb
@@ -24,32 +27,48 @@ from millrate.operators.skew import salted_join
 from millrate.plans.repairs import clean_postal_code, clean_street
 from millrate.session import fresh_dir, saved
 
-END = 6
+END, HALF = 6, 3
 MOST_ERRORS = 2
 
 
+def _cut(text: Column, n: int) -> tuple[Column, Column]:
+    """``text`` before its last ``n`` characters, and these."""
+    at = F.greatest(F.char_length(text) - n, F.lit(0))
+    return F.substr(text, F.lit(1), at), F.substr(text, at + 1, F.lit(n))
+
+
 def _shorter(text: Column) -> Column:
-    """``text`` and all texts with one character taken out."""
+    """All texts that ``text`` gives with one character taken out; an empty text stays."""
     length = F.char_length(text)
     without = lambda i: F.concat(F.substr(text, F.lit(1), i - 1), F.substr(text, i + 1, length))
-    return F.array_append(F.when(length > 0, F.transform(F.sequence(F.lit(1), length), without)).otherwise(F.array().cast("array<string>")), text)
+    return F.when(length > 0, F.transform(F.sequence(F.lit(1), length), without)).otherwise(F.array(text))
+
 
+def _hashed(start: Column, ends: Column) -> Column:
+    return F.transform(ends, lambda end: F.xxhash64(start, end))
 
-def _after(start: Column, ends: Column) -> Column:
-    return F.transform(ends, lambda end: F.concat(start, F.lit("\n"), end))
+
+def _known_keys(text: Column) -> Column:
+    street, end = _cut(text, END)
+    before, half = _cut(text, HALF)
+    return F.array_distinct(
+        F.concat(
+            _hashed(F.lit(""), F.array_append(_shorter(end), end)),
+            _hashed(street, F.array_append(_shorter(half), half)),
+            F.array(F.xxhash64(before, F.lit(""))),
+        )
+    )
 
 
-def _keys(text: Column, ends: list[int]) -> Column:
-    """Keys of a text that is cut before an end of each of the given lengths."""
-    found = []
-    for n in ends:
-        at = F.greatest(F.char_length(text) - n, F.lit(0))
-        start, end = F.substr(text, F.lit(1), at), F.substr(text, at + 1, F.lit(n))
-        once = _shorter(end)
-        if abs(n - END) <= 1:
-            found.append(once)
-        twice = F.flatten(F.transform(once, _shorter))
-        found.append(_after(start, twice))
+def _written_keys(text: Column) -> Column:
+    """Keys for all lengths that errors may have given the pieces of the known address."""
+    found = [F.array(F.xxhash64(_cut(text, HALF + more)[0], F.lit(""))) for more in range(-MOST_ERRORS, MOST_ERRORS + 1)]
+    for more in (-1, 0, 1):
+        # A piece that lost a character equals the known one without it; any other first has to lose one itself.
+        ends = lambda n: F.array(_cut(text, n)[1]) if more < 0 else _shorter(_cut(text, n)[1])
+        found.append(_hashed(F.lit(""), ends(END + more)))
+        for other in range(abs(more) - MOST_ERRORS, MOST_ERRORS - abs(more) + 1):
+            found.append(_hashed(_cut(text, END + more + other)[0], ends(HALF + more)))
     return F.array_distinct(F.concat(*found))
 
 
@@ -63,14 +82,16 @@ def near_addresses(spark: SparkSession, slips: DataFrame, address: DataFrame) ->
     known = pairs.groupBy("text").agg(F.count("*").alias("folios"), F.min("folio").alias("folio"))
     known = known.withColumnRenamed("text", "known")
     written = slips.select("text").distinct()
-    # A text has up to hundreds of keys, so neither side is small enough to be sent whole to every task.
-    met = written.select("text", F.explode(_keys(F.col("text"), [END + i for i in range(-MOST_ERRORS, MOST_ERRORS + 1)])).alias("key")).join(
-        known.select("known", F.explode(_keys(F.col("known"), [END])).alias("key")).hint("merge"), "key"
+    same = written.join(known, F.col("text") == F.col("known")).withColumn("distance", F.lit(0))
+    others = written.join(known, F.col("text") == F.col("known"), "left_anti")
+    # A text has dozens of keys, so neither side is small enough to be sent whole to every task.
+    met = others.select("text", F.explode(_written_keys(F.col("text"))).alias("key")).join(
+        known.select("known", F.explode(_known_keys(F.col("known"))).alias("key")).hint("merge"), "key"
     )
-    distance = F.levenshtein("text", "known", MOST_ERRORS)
-    near = met.select("text", "known").distinct().withColumn("distance", distance).where("distance >= 0")
-    least = near.groupBy("text").agg(F.min("distance").alias("distance"))
-    matches = saved(spark, near.join(least, ["text", "distance"]).join(known, "known"), "address-matches")
+    near = met.select("text", "known", F.levenshtein("text", "known", MOST_ERRORS).alias("distance")).where("distance >= 0")
+    nearest = near.withColumn("rank", F.rank().over(Window.partitionBy("text").orderBy("distance"))).where("rank = 1")
+    nearest = nearest.select("text", "known", "distance").distinct().join(known, "known")
+    matches = saved(spark, same.unionByName(nearest), "address-matches")
     found = matches.groupBy("text", "distance").agg(F.sum("folios").alias("candidates"), F.min("folio").alias("folio"))
     # A folio with several addresses may match by more than one of them; it counts once.
     several = pairs.join(pairs.groupBy("folio").count().where("count > 1").select("folio"), "folio").withColumnRenamed("text", "known")

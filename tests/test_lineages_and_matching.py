@@ -85,6 +85,36 @@ def test_slips_match_all_pairs(spark):
     assert got == expected
 
 
+def test_near_texts_share_one_of_few_keys(spark):
+    rng = random.Random(5)
+    pairs = [("QUARRYFIELD CT V2S0T9", "QUARRYFIELD CT V2S0T9"), ("", "A"), ("", "AB"), ("AB", "CD"), ("A", "")]
+    for _ in range(4000):
+        known = "".join(rng.choice("ABC") for _ in range(rng.randint(0, 13)))
+        text = known
+        for _ in range(rng.randint(1, 2)):
+            at = rng.randrange(len(text) + 1)
+            text = text[:at] + rng.choice(["", "A", "B", "É"]) + text[at + rng.randint(0, 1) :]
+        pairs.append((known, text))
+    rows = spark.createDataFrame(pairs, "known string, text string")
+    keys = rows.withColumns({"k": counter._known_keys(F.col("known")), "w": counter._written_keys(F.col("text"))})
+    assert keys.where("known != text AND NOT arrays_overlap(k, w)").count() == 0
+    most = keys.agg(F.max(F.size("k")).alias("known"), F.max(F.size("w")).alias("written")).first()
+    assert most["known"] <= 12 and most["written"] <= 49
+
+
+def test_slips_without_a_text_and_repeated_rows(spark):
+    address = [("1", "OAK ST V6B1A1"), ("1", "OAK ST V6B1A1"), ("2", "OAK ST V6B1A1"), ("3", None), ("1", "OAK ST V6B1A2"), ("4", "")]
+    slips = ["OAK ST V6B1A1", "OAK ST V6B1A1", "OAK ST V6B1A3", None, "", "X", "ELM"]
+    near = lambda slips, address: sorted(
+        (r["text"], r["distance"], r["candidates"])
+        for r in counter.near_addresses(
+            spark, spark.createDataFrame([(s,) for s in slips], "text string"), spark.createDataFrame(address, "folio string, text string")
+        ).collect()
+    )
+    assert near(slips, address) == [("", 0, 1), ("OAK ST V6B1A1", 0, 2), ("OAK ST V6B1A3", 1, 2), ("X", 1, 1)]
+    assert near(slips, []) == near([], address) == []
+
+
 def test_payments_are_booked_or_set_aside(spark):
     address = [("1", "Oak  St", "v6b 1a1"), ("2", " oak st ", "V6B1A2"), ("3", "Elm Rd", "V1V1V1"), ("3", "ELM RD", "V1V1V1"), ("", "Low Rd", "V9V9V9"), ("4", None, "V6B1A1")]
     slips = [(1, "OAK ST", "V6B1A1", 5.0), (2, "oak st", "V6B 1A9", 1.0), (3, "elm road", "v1v1v1", None), (4, "LOW RD", "V9V9V9", 2.0), (5, None, "V1V1V1", 3.0), (6, " ", "V1V1V1", 3.0)]
