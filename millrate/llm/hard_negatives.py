op13_hard_negative_mining: score candidates for neighbouring anchors together

Symptom: finding hard negatives took 1613 task seconds per GB, 1107 of them in Python.
Evidence: every anchor walked the cells on its own and scored them in small steps, 200,000 products of a matrix and a vector for 1,026 anchors; nearly all rows were scored anyway, as the cells' bounds are loose for long vectors.
Fix: up to 64 anchors of near cells follow one walk, and one product scores a step's rows for those that can still gain; large cells are taken in parts, so that a step stays small.
Effect: at 0.6 GB of input CPU 213 -> 172 s, shuffle 0.25 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4191 -> 968 s, shuffle 2.70 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.26 GB, longest task 196 -> 32 s, peak JVM execution memory of a task 277 -> 277 MB; with hot keys, at 0.6 GB of input CPU 209 -> 168 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -8,6 +8,10 @@ radius.  A heap visits the cells by the sum of these bounds, highest first, so
 all rows that score more than the next cell's bound have been seen.  The search
 for an anchor stops when that settles its best positives, or the windows of
 scores below them.
+
+Anchors of near cells search together: the heap follows the highest bounds among
+them, and one product of matrices scores a step's rows for all anchors that the
+step's cells can still give something.
 """
 
 from __future__ import annotations
@@ -29,10 +33,11 @@ WORDS = 16
 SAMPLE = 4096
 #: Vector components in a block.
 BLOCK_SIZE = 1 << 20
-#: Rows scored between two looks at whether a search may stop.
-STEP = 512
+#: Anchors that search together, and rows scored between two looks at whether they may stop.
+TOGETHER = 64
+STEP = 2048
 _BLOCK = "dims int, places binary, ids binary, labels binary, vectors binary, cells binary, positives binary"
-_NONE = np.iinfo(np.int64).min
+_NONE, _MOST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 
 
 def _codebook(sample: np.ndarray, words: int) -> np.ndarray:
@@ -114,26 +119,29 @@ class _Index:
             found.append(np.where(np.isfinite(radius), bound, -np.inf))
         return found
 
-    def scores(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        if self.exact and float(np.abs(query).max(initial=0)) ** 2 * len(query) < 2.0**52:
-            return (self.rows[rows] @ query.astype(float)).astype(np.int64)
-        return self.vectors[rows] @ query
+    def scores(self, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Each query's score with each of ``rows``: whole numbers, as floats where these are exact."""
+        if self.exact and float(np.abs(queries).max(initial=0)) ** 2 * queries.shape[1] < 2.0**52:
+            return queries.astype(float) @ self.rows[rows].T
+        return queries @ self.vectors[rows].T
 
-    def visit(self, first: np.ndarray, second: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
-        """Rows by falling bound of their cells, in steps, each with the bound on all rows after it."""
+    def visit(self, first: np.ndarray, second: np.ndarray) -> Iterator[tuple[list[int], np.ndarray, float]]:
+        """Cells by falling bound and their rows, in steps, each with the bound on all rows after it."""
         a, b = np.argsort(-first).tolist(), np.argsort(-second).tolist()
         first, second = first.tolist(), second.tolist()
-        heap, held, size = [(-(first[a[0]] + second[b[0]]), 0, 0)], [], 0
+        heap, cells, held, size = [(-(first[a[0]] + second[b[0]]), 0, 0)], [], [], 0
         while heap:
             bound, i, j = heapq.heappop(heap)
             if bound == np.inf:
                 break
-            if size >= STEP:
-                yield np.concatenate(held), -bound
-                held, size = [], 0
             cell = a[i] * WORDS + b[j]
-            if self.begin[cell] < self.begin[cell + 1]:
-                held.append(self.places[self.begin[cell] : self.begin[cell + 1]])
+            # A cell may hold most of a block, so it is taken in parts.
+            for at in range(self.begin[cell], self.begin[cell + 1], STEP):
+                if size >= STEP:
+                    yield cells, np.concatenate(held), -bound
+                    cells, held, size = [], [], 0
+                cells.append(cell)
+                held.append(self.places[at : min(at + STEP, self.begin[cell + 1])])
                 size += len(held[-1])
             # Each pair is pushed once: along the second half, and along the first from its start.
             if j + 1 < len(b):
@@ -141,7 +149,7 @@ class _Index:
             if j == 0 and i + 1 < len(a):
                 heapq.heappush(heap, (-(first[a[i + 1]] + second[b[0]]), i + 1, 0))
         if held:
-            yield np.concatenate(held), -np.inf
+            yield cells, np.concatenate(held), -np.inf
 
 
 def _best(scores: np.ndarray, ids: np.ndarray, places: np.ndarray, k: int) -> np.ndarray:
@@ -153,19 +161,23 @@ def _best(scores: np.ndarray, ids: np.ndarray, places: np.ndarray, k: int) -> np
 
 
 class _Found:
-    """Scores, ids and places of the best rows so far."""
+    """Scores, ids and places of the ``k`` best rows so far that score from ``low`` to ``high``."""
 
-    def __init__(self):
+    def __init__(self, k: int, low: int = _NONE, high: int = _MOST):
+        self.k, self.low, self.high = k, low, high
         self.scores = self.ids = self.places = np.empty(0, np.int64)
 
-    def add(self, scores: np.ndarray, ids: np.ndarray, places: np.ndarray, k: int) -> None:
-        scores, ids, places = (np.concatenate(x) for x in ((self.scores, scores), (self.ids, ids), (self.places, places)))
-        top = _best(scores, ids, places, k)
-        self.scores, self.ids, self.places = scores[top], ids[top], places[top]
+    def add(self, scores: np.ndarray, ids: np.ndarray, places: np.ndarray) -> None:
+        fits = (scores >= self.least()) & (scores <= self.high)
+        if fits.any():
+            new = ((self.scores, scores[fits]), (self.ids, ids[fits]), (self.places, places[fits]))
+            scores, ids, places = (np.concatenate(x) for x in new)
+            top = _best(scores, ids, places, self.k)
+            self.scores, self.ids, self.places = scores[top], ids[top], places[top]
 
-    def least(self, k: int) -> int:
-        """The score that a row needs to count: that of the last of ``k``, or any if there are fewer."""
-        return int(self.scores[-1]) if len(self.scores) == k else _NONE
+    def least(self) -> int:
+        """The score that a row needs to count: that of the last of ``k``, or ``low`` if there are fewer."""
+        return int(self.scores[-1]) if len(self.scores) == self.k else self.low
 
 
 def _search(books: dict, k: int, window: tuple[int, int] | None):
@@ -175,6 +187,16 @@ def _search(books: dict, k: int, window: tuple[int, int] | None):
     follow for the same anchors.
     """
 
+    def wanted(positives: list[int]) -> list[_Found]:
+        """What to find for an anchor whose positives have the given scores."""
+        if not window:
+            return [_Found(k)]
+        return [_Found(k, -(-window[0] * p // 100), window[1] * p // 100) for p in positives]
+
+    def needed(each: list[_Found]) -> int:
+        """No row with a lower score counts for the anchor any more."""
+        return min((f.least() for f in each), default=_MOST)
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, found, anchors = None, [], None
 
@@ -195,31 +217,30 @@ def _search(books: dict, k: int, window: tuple[int, int] | None):
                     if found:
                         yield out()
                     last, anchors = key, (q_place, get("q_ids"))
-                    found = [[_Found() for _ in range(positives.shape[1] if window else 1)] for _ in q]
+                    found = [wanted(p[p != _NONE].tolist()) for p in positives]
                 place, ids, label = get("places"), get("ids"), get("labels")
                 index = _Index(get("vectors").reshape(-1, d), get("cells"), _books(books, d))
-                first, second = index.bounds(q)
-                for i, best in enumerate(found):
-                    scores_of = positives[i][positives[i] != _NONE].tolist()
-                    limits = [(-(-window[0] * p // 100), window[1] * p // 100) for p in scores_of] if window else []
-                    for rows, bound in index.visit(first[i], second[i]):
-                        rows = rows[label[rows] != q_label[i]] if window else rows[(label[rows] == q_label[i]) & (place[rows] != q_place[i])]
-                        score = index.scores(q[i], rows)
-                        if not window:
-                            fits = score >= best[0].least(k)
-                            if fits.any():
-                                best[0].add(score[fits], ids[rows][fits], place[rows][fits], k)
-                            if best[0].least(k) > bound:
-                                break
-                            continue
-                        over = True
-                        for (low, high), f in zip(limits, best):
-                            # Rows below the worst that counts so far need no sorting.
-                            fits = (score >= max(low, f.least(k))) & (score <= high)
-                            if fits.any():
-                                f.add(score[fits], ids[rows][fits], place[rows][fits], k)
-                            over &= f.least(k) > bound or bound < low
-                        if over:
+                bounds = index.bounds(q)
+                # Anchors are sorted by cell, so neighbours look for rows in much the same cells.
+                for at in range(0, len(q), TOGETHER):
+                    some = slice(at, at + TOGETHER)
+                    first, second = (b[some] for b in bounds)
+                    least = np.array([needed(each) for each in found[some]])
+                    for cells, rows, bound in index.visit(first.max(0), second.max(0)):
+                        a, b = np.divmod(cells, WORDS)
+                        still = np.flatnonzero((first[:, a] + second[:, b]).max(1) >= least)
+                        scores = index.scores(q[some][still], rows)
+                        same_label = label[rows] == q_label[some][still, None]
+                        fits = (scores >= least[still, None]) & (~same_label if window else same_label)
+                        for n in np.flatnonzero(fits.any(1)):
+                            i = still[n]
+                            hits = np.flatnonzero(fits[n])
+                            hits = hits[place[rows[hits]] != q_place[at + i]]
+                            new = scores[n, hits].astype(np.int64), ids[rows[hits]], place[rows[hits]]
+                            for f in found[at + i]:
+                                f.add(*new)
+                            least[i] = needed(found[at + i])
+                        if (least > bound).all():
                             break
         if found:
             yield out()
