assessment_outliers: sort only the rates and leave the bills where they are

Symptom: finding unusual bills shuffled 112 MB and read 145 MB for 1.8 million roll rows.
Evidence: whole bills were sorted to find each zone's median, twice dealt out by zone to meet it, and computed again to sample the sort.
Fix: bills are saved once, only year, zone and rate are sorted, and the few rows per zone are saved before the joins, so that Spark knows their size and sends them to the bills when they are small.
Effect: at 1 GB of input CPU 331 -> 336 s, shuffle 1.11 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.63 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1021 -> 939 s, shuffle 6.68 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 3.83 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 436 -> 470 MB; with hot keys, at 1 GB of input CPU 282 -> 288 s, shuffle 0.97 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.58 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millrate import tables as tb
 from millrate.operators.aggregates import folio_totals
 from millrate.operators.ordering import with_global_position
+from millrate.session import saved
 
 ARREARS_SQL = """
 WITH y AS (SELECT folio, tax_assessment_year AS y, coalesce(bool_or(tax_paid > 0), false) AS paid, sum(tax_paid) AS total
@@ -101,9 +102,13 @@ SELECT * FROM z WHERE rate > 3 * zone_rate OR rate < zone_rate / 3
 def unusual_bills(tax: DataFrame, factor: float = 3.0) -> DataFrame:
     """Bills whose tax per dollar of land is over ``factor`` times the median of their year and zone, or under 1/factor.
 
-    The median is exact and no zone's rates meet in one task: the bills are
+    The median is exact and no zone's rates meet in one task: the rates are
     sorted over all partitions, and the middle ones are found by their place.
+
+    What is known of a zone is saved before it is joined, so that Spark sees its
+    size.  It then leaves the bills where they are unless there are very many zones.
     """
+    spark = tax.sparkSession
     zone = ["tax_assessment_year", "zone_category"]
     bills = tax.where((F.col("folio") != "") & F.col("tax_assessment_year").isNotNull()).groupBy("folio", "tax_assessment_year").agg(
         F.min("zone_category").alias("zone_category"),
@@ -113,15 +118,16 @@ def unusual_bills(tax: DataFrame, factor: float = 3.0) -> DataFrame:
     rates = bills.where("total_tax_paid IS NOT NULL AND land_value > 0").withColumn(
         "rate", F.col("total_tax_paid") / F.col("land_value")
     )
-    placed = with_global_position(rates, [F.col(c) for c in (*zone, "rate")], "place")
-    spans = placed.groupBy(*zone).agg(F.min("place").alias("first"), F.max("place").alias("last")).alias("s")
+    rates = saved(spark, rates, "tax-rates")
+    placed = with_global_position(rates.select(*zone, "rate"), [F.col(c) for c in (*zone, "rate")], "place")
+    spans = saved(spark, placed.groupBy(*zone).agg(F.min("place").alias("first"), F.max("place").alias("last")), "zone-spans").alias("s")
     same_zone = F.expr("p.tax_assessment_year = s.tax_assessment_year AND p.zone_category <=> s.zone_category")
     # One row if the zone has an odd number of bills, else two.
     middle = F.expr("2 * place BETWEEN first + last - 1 AND first + last + 1")
     medians = placed.alias("p").join(spans, same_zone).where(middle).groupBy("s.tax_assessment_year", "s.zone_category").agg(
         F.avg("rate").alias("zone_rate")
     )
-    joined = placed.alias("p").join(medians.alias("s"), same_zone)
+    joined = rates.alias("p").join(saved(spark, medians, "zone-medians").alias("s"), same_zone)
     far = (F.col("rate") > factor * F.col("zone_rate")) | (F.col("rate") < F.col("zone_rate") / factor)
     return joined.where(far).select(
         "folio", "p.tax_assessment_year", "p.zone_category", "total_tax_paid", "land_value", "rate", "zone_rate"

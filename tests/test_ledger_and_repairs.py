@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from millrate.plans import ledger, repairs, reviews
 from millrate.session import fresh_dir
+from tests.conftest import plan_text
 
 FILES = "run_id long, file_name string"
 TOTALS = "run_id long, folio string, total_tax_paid double"
@@ -64,6 +65,20 @@ def test_repaired_roll_keeps_every_row(spark):
     assert got == sorted(want)
 
 
+def test_unusual_bills_stay_where_they_are(spark):
+    rows = [(f"{i}", 2010, 10.0 + i, zone, 1000.0) for i, zone in enumerate(["a", "a", "a", "a", None, None, None])]
+    rows += [("x", 2010, 100.0, "a", 1000.0), ("x", 2010, 100.0, "a", 1000.0), ("y", 2010, 1.0, None, 1000.0), ("z", 2011, 5.0, "a", 10.0)]
+    # None of these is a bill.
+    rows += [("", 2010, 1e6, "a", 1.0), (None, 2010, 1e6, "a", 1.0), ("0", None, 1e6, "a", 1.0), ("v", 2010, None, "a", 1.0), ("w", 2010, 1e6, "a", 0.0), ("w", 2011, 1e6, "a", None)]
+    tax = spark.createDataFrame(rows, "folio string, tax_assessment_year int, tax_paid double, zone_category string, current_land_value double")
+    found = reviews.unusual_bills(tax)
+    assert sorted((r["folio"], r["zone_category"], r["total_tax_paid"], r["zone_rate"]) for r in found.collect()) == [
+        ("x", "a", 200.0, 0.012), ("y", None, 1.0, (0.014 + 0.015) / 2)
+    ]
+    # All bills of a zone would meet in one task if they were dealt by zone.
+    assert "hashpartitioning" not in plan_text(found)
+
+
 def test_reviews_of_an_empty_roll_are_empty(spark):
     tax = spark.createDataFrame(
         [], "folio string, tax_assessment_year int, tax_paid double, zone_category string, current_land_value double"
